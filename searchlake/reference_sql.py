@@ -30,14 +30,21 @@ FILLED_SELECT = (
     "roomsLow, roomsHigh, petsAllowed"
 )
 
-CLEAN_CTES = f"""
-clean_distinct AS (SELECT DISTINCT {F21} FROM search_logs),
+
+
+def clean_ctes(source: str = "search_logs") -> str:
+    """CTEs ``clean_distinct``, ``clean_rows`` and ``clean`` over the 21 fields of ``source``."""
+    return f"""
+clean_distinct AS (SELECT DISTINCT {F21} FROM {source}),
 clean_rows AS (
   SELECT {F19} FROM clean_distinct
   WHERE NOT ({ALL_NULL}) AND brokerID IS NULL AND coalesce(len(brokerIDs), 0) = 0
 ),
 clean AS (SELECT {FILLED_SELECT} FROM clean_rows)"""
 
+
+CLEAN_CTES = clean_ctes()
+
 PARSED_PARENT = (
     r"CASE WHEN regexp_full_match(trim(parentId), '[0-9]+(\.0*)?') "
     r"THEN TRY_CAST(regexp_extract(trim(parentId), '^([0-9]+)', 1) AS BIGINT) END"
@@ -56,11 +63,12 @@ area_country AS (
   FROM geo g LEFT JOIN walk w ON g.geographyId = w.geographyId
 )"""
 
-ENRICHED_CTES = f"""{CLEAN_CTES},{GEO_CTES},
+ENRICH_CTES = f"""
 exploded AS (SELECT {F18}, unnest(areaIDs) AS areaID FROM clean),
 enriched AS (
   SELECT e.*, ac.country FROM exploded e LEFT JOIN area_country ac ON ac.geographyId = e.areaID
 )"""
+ENRICHED_CTES = f"{CLEAN_CTES},{GEO_CTES},{ENRICH_CTES}"
 
 
 def _with(ctes: str, body: str) -> str:
@@ -348,6 +356,16 @@ FROM checked
 WHERE NOT blank AND len(errors) = 0
   AND NOT {_json_field_error("page", "bigint")}"""
 
+LOAD_SEARCH_LAKE = f"""WITH RECURSIVE {JSON_ERRORS_CTE},
+accepted AS (
+  SELECT {", ".join(_typed(n, k) for n, k in _JSON_KINDS.items())}
+  FROM checked WHERE NOT blank AND len(errors) = 0
+),{clean_ctes("accepted")},{GEO_CTES},{ENRICH_CTES}
+SELECT 'clean' AS dataset, NULL AS country, count(*) AS rows FROM clean
+UNION ALL SELECT 'enriched', country, count(*) FROM enriched GROUP BY country
+UNION ALL SELECT 'rejected', NULL, count(*) FROM checked WHERE NOT blank AND len(errors) > 0"""
+RESUME_AFTER_STOP = LOAD_SEARCH_LAKE
+READ_GEOGRAPHY_TABLE = "SELECT geographyId, parentId, name, areaType FROM geography"
 SCAN_TEXT_LINES = "SELECT file, lineNo, value FROM raw_log_lines"
 GATHER_LOG_SHARDS = "SELECT file, lineNo, value FROM json_log_lines"
 WRITE_CLEAN_PARQUET = CLEAN_SEARCH_DATA
@@ -410,4 +428,7 @@ BY_QUERY: dict[str, str] = {
     "read_country_partition": READ_COUNTRY_PARTITION,
     "scan_text_lines": SCAN_TEXT_LINES,
     "gather_log_shards": GATHER_LOG_SHARDS,
+    "load_search_lake": LOAD_SEARCH_LAKE,
+    "resume_after_stop": RESUME_AFTER_STOP,
+    "read_geography_table": READ_GEOGRAPHY_TABLE,
 }
