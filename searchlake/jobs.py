@@ -307,3 +307,25 @@ def compact_enriched_partitions(spark: SparkSession, folder: str) -> DataFrame:
     staging = new_work_dir(spark, "compact")
     compact_partitions(spark, out, staging, "country", schema=ENRICHED_SCHEMA)
     return spark.read.schema(ENRICHED_SCHEMA).parquet(out)
+
+
+def write_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalise the raw log into one JSON-lines folder per file, then read the valid lines back."""
+    from searchlake.sources.text_lines import scan_text_lines
+
+    root = new_work_dir(spark, "normalized")
+    normalize.run_normalize(tables.raw_log_lines(spark, folder), f"{root}/json", f"{root}/rejected")
+    return scan_text_lines(spark, f"{root}/json").where(F.col("value") != "")
+
+
+def merge_new_searches(spark: SparkSession, folder: str, batch_hours: int = 24) -> DataFrame:
+    """Merge the log into a fresh store in batches of whole hours and return the clean data.
+
+    Each batch holds ``batch_hours`` consecutive hours of loggedAt (one day
+    by default, so a month of log is about thirty merges); the result does
+    not depend on the batch size or order.
+    """
+    from searchlake.plans.merge import merge_log_by_hour
+
+    store = new_work_dir(spark, "merge") + "/store"
+    return merge_log_by_hour(spark, _logs(spark, folder), store, batch_hours)

@@ -365,6 +365,7 @@ SELECT 'clean' AS dataset, NULL AS country, count(*) AS rows FROM clean
 UNION ALL SELECT 'enriched', country, count(*) FROM enriched GROUP BY country
 UNION ALL SELECT 'rejected', NULL, count(*) FROM checked WHERE NOT blank AND len(errors) > 0"""
 RESUME_AFTER_STOP = LOAD_SEARCH_LAKE
+MERGE_NEW_SEARCHES = CLEAN_SEARCH_DATA
 READ_GEOGRAPHY_TABLE = "SELECT geographyId, parentId, name, areaType FROM geography"
 SCAN_TEXT_LINES = "SELECT file, lineNo, value FROM raw_log_lines"
 GATHER_LOG_SHARDS = "SELECT file, lineNo, value FROM json_log_lines"
@@ -430,5 +431,6 @@ BY_QUERY: dict[str, str] = {
     "gather_log_shards": GATHER_LOG_SHARDS,
     "load_search_lake": LOAD_SEARCH_LAKE,
     "resume_after_stop": RESUME_AFTER_STOP,
+    "merge_new_searches": MERGE_NEW_SEARCHES,
     "read_geography_table": READ_GEOGRAPHY_TABLE,
 }
