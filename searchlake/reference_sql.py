@@ -365,6 +365,24 @@ SELECT 'clean' AS dataset, NULL AS country, count(*) AS rows FROM clean
 UNION ALL SELECT 'enriched', country, count(*) FROM enriched GROUP BY country
 UNION ALL SELECT 'rejected', NULL, count(*) FROM checked WHERE NOT blank AND len(errors) > 0"""
 RESUME_AFTER_STOP = LOAD_SEARCH_LAKE
+_ACCEPTED_CTES = f"""WITH RECURSIVE {JSON_ERRORS_CTE},
+accepted AS (
+  SELECT {", ".join(_typed(n, k) for n, k in _JSON_KINDS.items())}
+  FROM checked WHERE NOT blank AND len(errors) = 0
+),{clean_ctes("accepted")}"""
+STREAM_JSON_LOG_INGEST = f"{_ACCEPTED_CTES}\nSELECT * FROM clean"
+STREAM_COUNTRY_COUNTS = f"""{_ACCEPTED_CTES},{GEO_CTES},{ENRICH_CTES}
+SELECT country, count(*) AS searches FROM enriched GROUP BY country"""
+STREAM_DEDUP_REPLAYS = "SELECT DISTINCT searchId, loggedAt, userId FROM search_logs"
+HOURLY_SEARCH_COUNTS_STREAM = """
+SELECT date_trunc('hour', ran) AS hourStart, count(DISTINCT searchId) AS searches
+FROM (
+  SELECT searchId, loggedAt,
+         CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS ran
+  FROM search_logs
+) WHERE ran IS NOT NULL AND loggedAt <= ran + INTERVAL 4 DAY
+GROUP BY 1"""
 MERGE_NEW_SEARCHES = CLEAN_SEARCH_DATA
 READ_GEOGRAPHY_TABLE = "SELECT geographyId, parentId, name, areaType FROM geography"
 SCAN_TEXT_LINES = "SELECT file, lineNo, value FROM raw_log_lines"
@@ -432,5 +450,9 @@ BY_QUERY: dict[str, str] = {
     "load_search_lake": LOAD_SEARCH_LAKE,
     "resume_after_stop": RESUME_AFTER_STOP,
     "merge_new_searches": MERGE_NEW_SEARCHES,
+    "stream_json_log_ingest": STREAM_JSON_LOG_INGEST,
+    "stream_country_counts": STREAM_COUNTRY_COUNTS,
+    "stream_dedup_replays": STREAM_DEDUP_REPLAYS,
+    "hourly_search_counts_stream": HOURLY_SEARCH_COUNTS_STREAM,
     "read_geography_table": READ_GEOGRAPHY_TABLE,
 }
