@@ -151,11 +151,17 @@ def enrich_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_with_area_levels(spark: SparkSession, folder: str) -> DataFrame:
-    levels = hierarchy.area_levels(tables.geography(spark, folder)).select("geographyId", *AREA_LEVELS)
-    tagged = lookup_join(_enriched(spark, folder), levels, "areaID", "geographyId", "left")
+    """Enriched rows with region, prefecture and municipality; one hierarchy pass gives all four names."""
+    resolved = hierarchy.resolve_hierarchy(tables.geography(spark, folder), with_levels=True)
+    lookup = resolved.select("geographyId", "country", *AREA_LEVELS)
+    tagged = lookup_join(explode_array_clean(spark, folder), lookup, "areaID", "geographyId", "left")
     return tagged.select(*ENRICHED_COLUMNS, *AREA_LEVELS)
 
 
+def explode_array_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.explode_array(_clean(spark, folder), "areaIDs", "areaID")
+
+
 # Reports.
 
 def area_searches_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,8 +241,11 @@ def frequent_search_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_rollup_counts(spark: SparkSession, folder: str) -> DataFrame:
-    paths = hierarchy.area_paths(tables.geography(spark, folder))
-    return reports.area_rollup_counts(_enriched(spark, folder), paths)
+    """Self and subtree mentions per area; one hierarchy pass gives both the lookup and the paths."""
+    resolved = hierarchy.resolve_hierarchy(tables.geography(spark, folder), with_paths=True)
+    enriched = enrich.enrich_searches(_clean(spark, folder), resolved.select("geographyId", "country"))
+    paths = resolved.where(F.col("reason").isNull()).select("geographyId", "depth", "path")
+    return reports.area_rollup_counts(enriched, paths)
 
 
 def load_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ def _payload_columns(with_paths: bool, with_levels: bool) -> list[str]:
     return out
 
 
-def _step(state: DataFrame, payload: Sequence[str], join_options: dict) -> DataFrame:
+def _step(state: DataFrame, payload: Sequence[str], nodes: int, join_options: dict) -> DataFrame:
     """One doubling round over the active nodes; final nodes pass through."""
     finals = state.where(F.col("status") == "final")
     active = state.where(F.col("status") == "active")
@@ -92,7 +92,7 @@ def _step(state: DataFrame, payload: Sequence[str], join_options: dict) -> DataF
     lookup = state.select(
         F.col("geographyId").alias("p_id"), *[F.col(c).alias(f"p_{c}") for c in pointer_cols]
     )
-    joined = lookup_join(active, lookup, "ptr", "p_id", "left", **join_options)
+    joined = lookup_join(active, lookup, "ptr", "p_id", "left", lookup_rows=nodes, **join_options)
     missing = F.col("p_status").isNull()
     parent_final = F.col("p_status") == "final"
     resolved = parent_final & F.col("p_reason").isNull()
@@ -136,12 +136,15 @@ def resolve_hierarchy(
     """
     payload = _payload_columns(with_paths, with_levels)
     state = cut_lineage(_initial_state(geography, with_paths, with_levels))
-    active = state.where(F.col("status") == "active").count()
+    counts = state.groupBy().agg(
+        F.count(F.lit(1)).alias("nodes"), F.count(F.when(F.col("status") == "active", 1)).alias("active")
+    ).first()
+    nodes, active = counts["nodes"], counts["active"]
     rounds = 0
     while active > 0:
         if rounds >= max_rounds:
             raise RuntimeError(f"hierarchy not resolved after {max_rounds} rounds")
-        state = cut_lineage(_step(state, payload, join_options))
+        state = cut_lineage(_step(state, payload, nodes, join_options))
         rounds += 1
         still_active = state.where(F.col("status") == "active").count()
         if still_active == active:

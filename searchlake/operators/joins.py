@@ -32,6 +32,7 @@ def lookup_join(
     broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
     hot_fraction: float = DEFAULT_HOT_FRACTION,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``facts[fact_key] = lookup[lookup_key]``.
 
@@ -39,13 +40,14 @@ def lookup_join(
     one lookup row); ``how`` is ``"left"`` or ``"inner"``. The result has the
     fact columns followed by the lookup's non-key columns. Pass a lookup that
     is already materialised (read from Parquet or checkpointed): its row
-    count is taken once to pick the strategy.
+    count is taken once to pick the strategy, unless ``lookup_rows`` gives it.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     extra = [c for c in lookup.columns if c != lookup_key]
     right = lookup.withColumnRenamed(lookup_key, "_lk")
-    if lookup.count() <= broadcast_max_rows:
+    size = lookup.count() if lookup_rows is None else lookup_rows
+    if size <= broadcast_max_rows:
         joined = facts.join(F.broadcast(right), F.col(fact_key) == F.col("_lk"), how)
         return joined.drop("_lk")
     return _salted_join(facts, right, fact_key, extra, how, hot_fraction, salt_buckets)

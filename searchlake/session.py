@@ -53,3 +53,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy row work over all cores when the input has fewer splits than cores.
+
+    Small inputs (a single Parquet file, a handful of text files) arrive as
+    one or two splits; a round-robin repartition lets every core work. Large
+    inputs already have at least as many splits as cores and pass through
+    without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
