@@ -338,3 +338,11 @@ def merge_new_searches(spark: SparkSession, folder: str, batch_hours: int = 24)
 
     store = new_work_dir(spark, "merge") + "/store"
     return merge_log_by_hour(spark, _logs(spark, folder), store, batch_hours)
+
+
+def listing_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Label searches with a missing or unrecognised listing type as sale or rent (held-out accuracy logged)."""
+    from searchlake.plans.classifier import classifier_records, label_unknown_listing_types, train_listing_type_model
+
+    records = classifier_records(_logs(spark, folder))
+    return label_unknown_listing_types(records, train_listing_type_model(records))
