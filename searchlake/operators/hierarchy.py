@@ -27,13 +27,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from searchlake.functions.columns import parse_integral_text
 from searchlake.operators.joins import lookup_join
 from searchlake.schemas import AREA_LEVELS
-from searchlake.session import cut_lineage
+from searchlake.session import checkpoint_dir
 
 REASON_BAD_PARENT = "bad_parent"
 REASON_MISSING_PARENT = "missing_parent"
@@ -117,6 +117,26 @@ def _step(state: DataFrame, payload: Sequence[str], nodes: int, join_options: di
     return finals.unionByName(joined.select(*stepped))
 
 
+def _materialize(state: DataFrame) -> tuple[DataFrame, int, int]:
+    """Checkpoint a round's state and return it with its node and active counts.
+
+    With a checkpoint folder the counts are observed while the checkpoint is
+    written, so a round costs one job; without one the state stays lazy and
+    is counted separately.
+    """
+    metrics = [
+        F.count(F.lit(1)).alias("nodes"),
+        F.count(F.when(F.col("status") == "active", 1)).alias("active"),
+    ]
+    if checkpoint_dir(state.sparkSession) is None:
+        row = state.agg(*metrics).first()
+        return state, row["nodes"], row["active"]
+    observation = Observation()
+    saved = state.observe(observation, *metrics).checkpoint(eager=True)
+    got = observation.get
+    return saved, got["nodes"], got["active"]
+
+
 def resolve_hierarchy(
     geography: DataFrame,
     with_paths: bool = False,
@@ -135,18 +155,13 @@ def resolve_hierarchy(
     resolve chains up to 2**64 deep.
     """
     payload = _payload_columns(with_paths, with_levels)
-    state = cut_lineage(_initial_state(geography, with_paths, with_levels))
-    counts = state.groupBy().agg(
-        F.count(F.lit(1)).alias("nodes"), F.count(F.when(F.col("status") == "active", 1)).alias("active")
-    ).first()
-    nodes, active = counts["nodes"], counts["active"]
+    state, nodes, active = _materialize(_initial_state(geography, with_paths, with_levels))
     rounds = 0
     while active > 0:
         if rounds >= max_rounds:
             raise RuntimeError(f"hierarchy not resolved after {max_rounds} rounds")
-        state = cut_lineage(_step(state, payload, nodes, join_options))
+        state, _, still_active = _materialize(_step(state, payload, nodes, join_options))
         rounds += 1
-        still_active = state.where(F.col("status") == "active").count()
         if still_active == active:
             # No node became final: every remaining chain runs into a cycle.
             state = state.withColumn(
