@@ -7,9 +7,9 @@ below the deduplication to the Parquet scan and codegen covers every step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlake.schemas import BROKER_COLUMNS, SEARCH_COLUMNS
@@ -57,6 +57,11 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.dropDuplicates(list(columns)) if columns else df.dropDuplicates()
 
 
+def derive_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns from expressions, all in one projection."""
+    return df.withColumns(dict(columns))
+
+
 def clean_searches(df: DataFrame) -> DataFrame:
     """Deduplicate the 21 search fields, drop all-NULL and broker-made rows, drop broker columns.
 
