@@ -33,3 +33,15 @@ def test_job_matches_reference_sql_with_odd_rows(spark, name):
     got = rows_of_spark(getattr(jobs, name)(spark, folder))
     want = rows_of_sql(con, BY_QUERY[name])
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["clean_search_data", "array_length", "area_countries", "parse_json_logs", "daily_searches_by_country",
+     "late_arrivals_by_day", "cast_numeric_keys"],
+)
+def test_job_matches_reference_sql_in_both_ansi_modes(spark, tiny_tables, ansi, name):
+    con = duckdb_for(tiny_tables)
+    got = rows_of_spark(getattr(jobs, name)(spark, tiny_tables))
+    want = rows_of_sql(con, BY_QUERY[name])
+    assert got == want, diff(got, want)
