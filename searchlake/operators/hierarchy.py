@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from searchlake.functions.columns import parse_integral_text
 from searchlake.operators.joins import lookup_join
 from searchlake.schemas import AREA_LEVELS
-from searchlake.session import checkpoint_dir
+from searchlake.session import require_checkpoint_dir
 
 REASON_BAD_PARENT = "bad_parent"
 REASON_MISSING_PARENT = "missing_parent"
@@ -120,17 +120,15 @@ def _step(state: DataFrame, payload: Sequence[str], nodes: int, join_options: di
 def _materialize(state: DataFrame) -> tuple[DataFrame, int, int]:
     """Checkpoint a round's state and return it with its node and active counts.
 
-    With a checkpoint folder the counts are observed while the checkpoint is
-    written, so a round costs one job; without one the state stays lazy and
-    is counted separately.
+    The counts are observed while the checkpoint is written, so a round
+    costs one job, and the next round starts from the written state instead
+    of a plan that would grow with every round.
     """
     metrics = [
         F.count(F.lit(1)).alias("nodes"),
         F.count(F.when(F.col("status") == "active", 1)).alias("active"),
     ]
-    if checkpoint_dir(state.sparkSession) is None:
-        row = state.agg(*metrics).first()
-        return state, row["nodes"], row["active"]
+    require_checkpoint_dir(state.sparkSession)
     observation = Observation()
     saved = state.observe(observation, *metrics).checkpoint(eager=True)
     got = observation.get

@@ -9,6 +9,7 @@ must be on storage every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, failing with a clear message when it is unset."""
+    """Return the checkpoint folder.
+
+    When none is set and Spark runs in local mode (one machine, as in tests),
+    a fresh local folder is created and set; on a cluster a missing setting
+    is an error, since a machine-local folder is not visible to executors.
+    """
     folder = checkpoint_dir(spark)
+    if folder is None and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="searchlake-"))
+        folder = checkpoint_dir(spark)
     if folder is None:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir (shared storage on a cluster) "
@@ -45,13 +54,8 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint when one is configured.
-
-    Without a configured folder the DataFrame is returned unchanged: the plan
-    stays correct, only recovery after executor loss is more expensive.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    """Materialise ``df`` with a reliable checkpoint in the session's checkpoint folder."""
+    require_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
