@@ -346,3 +346,11 @@ def listing_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
     records = classifier_records(_logs(spark, folder))
     return label_unknown_listing_types(records, train_listing_type_model(records))
+
+
+def broker_area_focus(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.broker_area_focus(_logs(spark, folder), _lookup(spark, folder))
+
+
+def session_search_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.session_search_depth(_logs(spark, folder))

@@ -325,3 +325,44 @@ def load_quality_report(search_logs: DataFrame, enriched: DataFrame) -> DataFram
         .unionByName(melt(out, ["enriched", "enriched_no_country"]))
         .select("stage", F.col("rows").cast("bigint"))
     )
+
+
+def broker_area_focus(search_logs: DataFrame, area_country: DataFrame, **join_options) -> DataFrame:
+    """Where the broker-made searches that the load removes point, per country.
+
+    Input rows are the 21 search fields after deduplication and all-NULL
+    removal; a row is broker-made when brokerID is set or brokerIDs has an
+    element. Per country value (NULL included): brokerRows, the broker rows
+    naming at least one area there, and areaMentions, their area entries.
+    """
+    rows = _deduplicated_rows(search_logs).where(
+        F.col("brokerID").isNotNull() | (F.coalesce(F.array_size("brokerIDs"), F.lit(0)) > 0)
+    )
+    keyed = rows.select(F.monotonically_increasing_id().alias("_row"), "areaIDs")
+    tagged = left_lookup_join(explode_array(keyed, "areaIDs", "areaID"), area_country, **join_options)
+    per_row = tagged.groupBy("country", "_row").agg(_count("_mentions"))
+    return per_row.groupBy("country").agg(
+        _count("brokerRows"), F.sum("_mentions").cast("bigint").alias("areaMentions")
+    )
+
+
+def session_search_depth(search_logs: DataFrame) -> DataFrame:
+    """How many distinct searches browsing sessions hold, per device.
+
+    Per device value (NULL included): sessions (distinct sessionId seen with
+    that device), searches (distinct searchId), multiSearchSessions
+    (sessions with two or more searches) and maxSearches (the largest
+    session). Replays share searchId and count once.
+    """
+    per_session = (
+        search_logs.select("device", "sessionId", "searchId")
+        .distinct()
+        .groupBy("device", "sessionId")
+        .agg(_count("_searches"))
+    )
+    return per_session.groupBy("device").agg(
+        _count("sessions"),
+        F.sum("_searches").cast("bigint").alias("searches"),
+        F.count(F.when(F.col("_searches") >= 2, 1)).alias("multiSearchSessions"),
+        F.max("_searches").alias("maxSearches"),
+    )

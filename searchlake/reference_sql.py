@@ -385,6 +385,22 @@ FROM (
 GROUP BY 1"""
 MERGE_NEW_SEARCHES = CLEAN_SEARCH_DATA
 READ_GEOGRAPHY_TABLE = "SELECT geographyId, parentId, name, areaType FROM geography"
+BROKER_AREA_FOCUS = _with(
+    GEO_CTES,
+    f"""SELECT ac.country, count(DISTINCT b.rid) AS brokerRows, count(*) AS areaMentions
+FROM (
+  SELECT rid, unnest(areaIDs) AS areaID FROM (
+    SELECT *, row_number() OVER () AS rid FROM (SELECT DISTINCT {F21} FROM search_logs)
+    WHERE NOT ({ALL_NULL}) AND (brokerID IS NOT NULL OR coalesce(len(brokerIDs), 0) > 0)
+  )
+) b LEFT JOIN area_country ac ON ac.geographyId = b.areaID
+GROUP BY ac.country""",
+)
+SESSION_SEARCH_DEPTH = """
+SELECT device, count(*) AS sessions, sum(n)::BIGINT AS searches,
+       count(*) FILTER (WHERE n >= 2) AS multiSearchSessions, max(n) AS maxSearches
+FROM (SELECT device, sessionId, count(DISTINCT searchId) AS n FROM search_logs GROUP BY device, sessionId)
+GROUP BY device"""
 SCAN_TEXT_LINES = "SELECT file, lineNo, value FROM raw_log_lines"
 GATHER_LOG_SHARDS = "SELECT file, lineNo, value FROM json_log_lines"
 WRITE_CLEAN_PARQUET = CLEAN_SEARCH_DATA
@@ -448,6 +464,8 @@ BY_QUERY: dict[str, str] = {
     "scan_text_lines": SCAN_TEXT_LINES,
     "gather_log_shards": GATHER_LOG_SHARDS,
     "load_search_lake": LOAD_SEARCH_LAKE,
+    "broker_area_focus": BROKER_AREA_FOCUS,
+    "session_search_depth": SESSION_SEARCH_DEPTH,
     "resume_after_stop": RESUME_AFTER_STOP,
     "merge_new_searches": MERGE_NEW_SEARCHES,
     "stream_json_log_ingest": STREAM_JSON_LOG_INGEST,
