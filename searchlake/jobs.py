@@ -154,14 +154,11 @@ def enrich_with_area_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched rows with region, prefecture and municipality; one hierarchy pass gives all four names."""
     resolved = hierarchy.resolve_hierarchy(tables.geography(spark, folder), with_levels=True)
     lookup = resolved.select("geographyId", "country", *AREA_LEVELS)
-    tagged = lookup_join(explode_array_clean(spark, folder), lookup, "areaID", "geographyId", "left")
+    exploded = enrich.explode_array(_clean(spark, folder), "areaIDs", "areaID")
+    tagged = lookup_join(exploded, lookup, "areaID", "geographyId", "left")
     return tagged.select(*ENRICHED_COLUMNS, *AREA_LEVELS)
 
 
-def explode_array_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.explode_array(_clean(spark, folder), "areaIDs", "areaID")
-
-
 # Reports.
 
 def area_searches_by_country(spark: SparkSession, folder: str) -> DataFrame:
