@@ -135,11 +135,24 @@ def _materialize(state: DataFrame) -> tuple[DataFrame, int, int]:
     return saved, got["nodes"], got["active"]
 
 
+class DuplicateAreaIds(ValueError):
+    """Raised when an area id appears on more than one geography row."""
+
+
+def _check_unique_ids(geography: DataFrame) -> None:
+    repeated = (
+        geography.groupBy("geographyId").count().where(F.col("count") > 1).select("geographyId").limit(5).collect()
+    )
+    if repeated:
+        raise DuplicateAreaIds(f"area ids repeated in the geography: {[r[0] for r in repeated]}")
+
+
 def resolve_hierarchy(
     geography: DataFrame,
     with_paths: bool = False,
     with_levels: bool = False,
     max_rounds: int = 64,
+    check_unique_ids: bool = True,
     **join_options,
 ) -> DataFrame:
     """Resolve every node of ``geography`` (geographyId, parentId text, name[, areaType]).
@@ -148,10 +161,14 @@ def resolve_hierarchy(
     bad), ``rootId``, ``depth`` (0 for a root), ``country`` (the root's name)
     and ``reason`` (NULL when resolved, else ``bad_parent``,
     ``missing_parent`` or ``cycle``), plus ``path`` (root first) and the
-    ``AREA_LEVELS`` names when requested. Ids must be unique.
-    ``max_rounds`` only guards against a misconfigured input; 64 rounds
-    resolve chains up to 2**64 deep.
+    ``AREA_LEVELS`` names when requested. Ids must be unique: a repeated id
+    would multiply every joined row, so it raises ``DuplicateAreaIds``
+    (one aggregation over the ids; pass ``check_unique_ids=False`` when the
+    source guarantees uniqueness). ``max_rounds`` only guards against a
+    misconfigured input; 64 rounds resolve chains up to 2**64 deep.
     """
+    if check_unique_ids:
+        _check_unique_ids(geography)
     payload = _payload_columns(with_paths, with_levels)
     state, nodes, active = _materialize(_initial_state(geography, with_paths, with_levels))
     rounds = 0

@@ -66,6 +66,16 @@ def test_broken_chains_terminate_with_reasons(spark):
     assert got[50][3] == got[71][3] == "bad_parent"
 
 
+def test_duplicate_ids_are_rejected(spark):
+    import pytest
+
+    from searchlake.operators.hierarchy import DuplicateAreaIds
+
+    rows = [(1, "0", "Greece", "country"), (20, "1", "A", "region"), (20, "1", "B", "region")]
+    with pytest.raises(DuplicateAreaIds):
+        resolve_hierarchy(spark.createDataFrame(rows, SCHEMA))
+
+
 def test_deep_chain(spark):
     nodes = {1: ("0", "Root")}
     nodes.update({i: (str(i - 1), f"n{i}") for i in range(2, 60)})
