@@ -324,17 +324,17 @@ def write_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     return scan_text_lines(spark, f"{root}/json").where(F.col("value") != "")
 
 
-def merge_new_searches(spark: SparkSession, folder: str, batch_hours: int = 24) -> DataFrame:
-    """Merge the log into a fresh store in batches of whole hours and return the clean data.
+def merge_new_searches(spark: SparkSession, folder: str, hours_per_job: int = 168) -> DataFrame:
+    """Merge the log hour by hour into a fresh store and return the clean data.
 
-    Each batch holds ``batch_hours`` consecutive hours of loggedAt (one day
-    by default, so a month of log is about thirty merges); the result does
-    not depend on the batch size or order.
+    Every hour of loggedAt is its own batch; a week of hourly batches is
+    applied per Spark job, which stores exactly what hour-by-hour merges
+    would (see ``merge_hour_batches``).
     """
     from searchlake.plans.merge import merge_log_by_hour
 
     store = new_work_dir(spark, "merge") + "/store"
-    return merge_log_by_hour(spark, _logs(spark, folder), store, batch_hours)
+    return merge_log_by_hour(spark, _logs(spark, folder), store, hours_per_job)
 
 
 def listing_type_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,16 @@ The store keeps the distinct accepted records (the 21 search fields before
 defaults are filled), one folder per batch: ``<store>/batch=<id>/``. Merging
 a batch keeps its non-broker, not-all-NULL records, removes those equal to a
 record of any other stored batch (null-safe comparison of all 21 fields, a
-hash join shuffled on the record), and commits the remainder under the
-batch's folder with an atomic rename. Replaying a batch whose folder exists
-does nothing, and since a record is stored once whatever the batch order,
-the clean data read from the store equals a one-shot load.
+hash join shuffled on the record), and stores the remainder under the
+batch's folder. Since a record is stored once whatever the batch order, the
+clean data read from the store equals a one-shot load.
+
+``merge_batch`` commits one batch with an atomic rename and skips a batch
+whose folder exists. ``merge_hour_batches`` applies several consecutive
+hourly batches in one job: each record goes to the first of those hours in
+which it appears, exactly as merging the hours one by one would store it,
+and the hours' folders are replaced through dynamic partition overwrite, so
+replaying the same hours rewrites the same folders.
 """
 
 from __future__ import annotations
@@ -102,8 +108,47 @@ def batch_rows(search_logs: DataFrame, batch_id: str, batch_hours: int = 1) -> D
     return search_logs.where((F.col("loggedAt") >= start) & (F.col("loggedAt") < end))
 
 
-def merge_log_by_hour(spark: SparkSession, search_logs: DataFrame, store: str, batch_hours: int = 1) -> DataFrame:
-    """Merge the log into ``store`` batch by batch in time order; returns the clean data."""
-    for batch_id in hour_batches(search_logs, batch_hours):
-        merge_batch(spark, store, batch_rows(search_logs, batch_id, batch_hours), batch_id)
+def _kept_records(rows: DataFrame) -> DataFrame:
+    return (
+        rows.transform(drop_all_null_rows, SEARCH_COLUMNS)
+        .transform(keep_null_rows, "brokerID")
+        .transform(keep_empty_array_rows, "brokerIDs")
+    )
+
+
+def merge_hour_batches(spark: SparkSession, store: str, search_logs: DataFrame, hour_ids: list[str]) -> None:
+    """Merge the consecutive hourly batches ``hour_ids`` (``yyyyMMddHH``) of the log in one job."""
+    if not hour_ids:
+        return
+    hour = F.date_format(F.date_trunc("hour", F.col("loggedAt")), "yyyyMMddHH")
+    start = F.to_timestamp_ntz(F.lit(hour_ids[0]), F.lit("yyyyMMddHH"))
+    end = F.to_timestamp_ntz(F.lit(hour_ids[-1]), F.lit("yyyyMMddHH")) + F.make_dt_interval(F.lit(0), F.lit(1))
+    rows = search_logs.where((F.col("loggedAt") >= start) & (F.col("loggedAt") < end))
+    records = _kept_records(rows.select(*SEARCH_COLUMNS, hour.alias("batch")))
+    first_seen = records.groupBy(*SEARCH_COLUMNS).agg(F.min("batch").alias("batch"))
+    existing = stored_records(spark, store)
+    if existing is not None:
+        others = existing.where(~F.col("batch").isin(*hour_ids)).select(*SEARCH_COLUMNS)
+        same = reduce(lambda a, b: a & b, [first_seen[c].eqNullSafe(others[c]) for c in SEARCH_COLUMNS])
+        first_seen = first_seen.join(others, same, "left_anti")
+    (
+        first_seen.hint("rebalance", "batch")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(store)
+    )
+
+
+def merge_log_by_hour(
+    spark: SparkSession, search_logs: DataFrame, store: str, hours_per_job: int = 24
+) -> DataFrame:
+    """Merge the log into ``store`` hour by hour in time order; returns the clean data.
+
+    Hourly batches are applied ``hours_per_job`` at a time (one Spark job
+    each); the stored batches are the same for any value, 1 included.
+    """
+    hours = hour_batches(search_logs, 1)
+    for i in range(0, len(hours), hours_per_job):
+        merge_hour_batches(spark, store, search_logs, hours[i:i + hours_per_job])
     return clean_from_store(spark, store)

@@ -89,3 +89,19 @@ def test_merge_is_idempotent_and_order_free(spark, tiny_tables, scratch):
     want = rows_of_sql(duckdb_for(tiny_tables), CLEAN_SEARCH_DATA)
     assert got == want, diff(got, want)
     assert Counter(r.batch for r in merge.stored_records(spark, store).collect())
+
+
+def test_hour_batches_in_one_job_store_what_hourly_merges_store(spark, tiny_tables, scratch):
+    logs = tables.search_logs(spark, tiny_tables)
+    hours = merge.hour_batches(logs, 1)[:30]
+    one_by_one, grouped = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    for hour in hours:
+        merge.merge_batch(spark, one_by_one, merge.batch_rows(logs, hour, 1), hour)
+    merge.merge_hour_batches(spark, grouped, logs, hours[:12])
+    merge.merge_hour_batches(spark, grouped, logs, hours[12:])
+    merge.merge_hour_batches(spark, grouped, logs, hours[:12])
+
+    def stored(store):
+        return Counter(str(r) for r in merge.stored_records(spark, store).collect())
+
+    assert stored(one_by_one) == stored(grouped)
