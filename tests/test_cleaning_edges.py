@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from searchlake.operators.cleaning import clean_searches, keep_empty_array_rows
 from searchlake.operators.enrich import enrich_searches
@@ -114,4 +113,3 @@ def test_enrich_explode_drops_null_and_empty(spark):
 
     out = left_lookup_join(explode_array(df), lookup).collect()
     assert Counter((r.areaID, r.country) for r in out) == Counter({(1, "X"): 2, (None, None): 1})
-    assert F is not None
