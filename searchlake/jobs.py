@@ -50,30 +50,37 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 # Cleaning operators over the 21 search fields.
 
 def select_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The 21 search fields the load keeps, in their stored order, for every logged row."""
     return _fields(spark, folder)
 
 
 def drop_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The log without the broker columns and the free-text keywords."""
     return cleaning.drop_fields(_logs(spark, folder), [*BROKER_COLUMNS, "keywords"])
 
 
 def drop_all_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged rows with at least one of the 21 search fields set."""
     return cleaning.drop_all_null_rows(_fields(spark, folder))
 
 
 def drop_broker_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged rows not made by a broker (brokerID NULL)."""
     return cleaning.keep_null_rows(_fields(spark, folder), "brokerID")
 
 
 def drop_broker_group_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged rows not made by a broker group (brokerIDs NULL or empty, in any ANSI mode)."""
     return cleaning.keep_empty_array_rows(_fields(spark, folder), "brokerIDs")
 
 
 def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct combination of the 21 search fields, arrays compared in order."""
     return cleaning.distinct_rows(_fields(spark, folder))
 
 
 def array_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Element counts of each row's area and broker-group arrays; a NULL array gives -1."""
     return _logs(spark, folder).select(
         "searchId",
         array_length_col("areaIDs").cast("int").alias("areaCount"),
@@ -82,6 +89,7 @@ def array_length(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_constant(spark: SparkSession, folder: str) -> DataFrame:
+    """Living-area bounds with the portal's constant defaults filled in."""
     out = _logs(spark, folder).select("searchId", "livingAreaLow", "livingAreaHigh")
     for column, value in LIVING_AREA_DEFAULTS.items():
         out = fill.fill_constant(out, column, value)
@@ -89,6 +97,7 @@ def fill_constant(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Price bounds with the defaults for exactly 'sale' or 'rent' filled in."""
     out = _logs(spark, folder).select("searchId", "listingType", "priceLow", "priceHigh")
     for column in ("priceLow", "priceHigh"):
         out = fill.fill_by_category(
@@ -98,55 +107,67 @@ def fill_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_search_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The 21 search fields of every row with all six range defaults applied."""
     return fill.fill_search_ranges(_fields(spark, folder))
 
 
 def clean_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated searches without all-NULL and broker-made rows, broker columns dropped."""
     return cleaning.clean_searches(_logs(spark, folder))
 
 
 def clean_search_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean dataset as the load stores it: cleaned searches with defaults filled."""
     return _clean(spark, folder)
 
 
 # Geography hierarchy.
 
 def cast_numeric_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Parent ids parsed from their stored text, flagging text that is not an integral number."""
     return hierarchy.cast_numeric_keys(tables.geography(spark, folder))
 
 
 def area_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The area-to-country lookup: every area labelled with its root's name, NULL if unresolvable."""
     return _lookup(spark, folder)
 
 
 def resolve_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every area's root id, country and depth below the root."""
     return hierarchy.resolve_roots(tables.geography(spark, folder))
 
 
 def unresolved_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas that cannot be traced to a country, with the first problem met walking up."""
     return hierarchy.unresolved_areas(tables.geography(spark, folder))
 
 
 def area_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The chain of area ids from the country down to each resolvable area."""
     return hierarchy.area_paths(tables.geography(spark, folder))
 
 
 def geography_depth_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many areas each country has at each depth of the hierarchy."""
     return reports.geography_depth_profile(hierarchy.resolve_hierarchy(tables.geography(spark, folder)))
 
 
 # Enrichment.
 
 def explode_area_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per searched area of every logged row, with its 1-based position."""
     return enrich.explode_with_position(_logs(spark, folder), "areaIDs", "areaID", ("searchId",))
 
 
 def left_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every searched area of every logged row tagged with its country (NULL when unknown)."""
     exploded = _logs(spark, folder).select("searchId", F.explode("areaIDs").alias("areaID"))
     return enrich.left_lookup_join(exploded, _lookup(spark, folder)).select("searchId", "areaID", "country")
 
 
 def enrich_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched dataset: one row per searched area of each clean search, with its country."""
     return _enriched(spark, folder).select(*ENRICHED_COLUMNS)
 
 
@@ -162,78 +183,97 @@ def enrich_with_area_levels(spark: SparkSession, folder: str) -> DataFrame:
 # Reports.
 
 def area_searches_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Area searches by non-brokers per country, the analysis the partitioned output serves."""
     return reports.area_searches_by_country(_enriched(spark, folder))
 
 
 def searches_by_country_listing_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Area mentions and distinct clean searches per country and listing type."""
     return reports.searches_by_country_listing_type(_clean(spark, folder), _lookup(spark, folder))
 
 
 def price_bounds_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and extreme price bounds per country for sale and rent searches."""
     return reports.price_bounds_by_country(_enriched(spark, folder))
 
 
 def price_percentiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of the upper price bound per country and type."""
     return reports.price_percentiles_by_country(_enriched(spark, folder))
 
 
 def distinct_users_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct signed-in users searching each country."""
     return reports.distinct_users_by_country(_logs(spark, folder), _lookup(spark, folder))
 
 
 def top_areas_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most searched areas of each country, with their names."""
     return reports.top_areas_per_country(_enriched(spark, folder), tables.geography(spark, folder))
 
 
 def amenity_demand_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each amenity filter is set, and set to true, per country."""
     return reports.amenity_demand_by_country(_enriched(spark, folder))
 
 
 def daily_searches_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Area searches per day of the search date and country."""
     return reports.daily_searches_by_country(_enriched(spark, folder))
 
 
 def area_type_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Area searches per country and level of the searched area (region, prefecture, ...)."""
     return reports.area_type_demand(_enriched(spark, folder), tables.geography(spark, folder))
 
 
 def unknown_search_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Searched ids without a country, how often each is searched, and whether it exists."""
     return reports.unknown_search_areas(_enriched(spark, folder), tables.geography(spark, folder))
 
 
 def broker_search_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches removed as broker-made, per broker id, as own and as group searches."""
     return reports.broker_search_activity(_logs(spark, folder))
 
 
 def category_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Area searches per property category and country."""
     return reports.category_mix_by_country(_enriched(spark, folder))
 
 
 def device_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct non-broker searches per device and country."""
     return reports.device_mix_by_country(_logs(spark, folder), _lookup(spark, folder))
 
 
 def rooms_demand_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Area searches per minimum room count and country."""
     return reports.rooms_demand_by_country(_enriched(spark, folder))
 
 
 def inverted_price_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean searches whose lower price bound exceeds the upper one, per listing type."""
     return reports.inverted_price_ranges(_clean(spark, folder))
 
 
 def duplicate_search_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Replayed records and repeated searches in the raw log, as one row of counts."""
     return reports.duplicate_search_report(_logs(spark, folder))
 
 
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred signed-in users with the most distinct searches."""
     return reports.top_users(_logs(spark, folder))
 
 
 def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per arrival day, and those logged more than an hour after the search ran."""
     return reports.late_arrivals_by_day(_logs(spark, folder))
 
 
 def frequent_search_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas holding at least one percent of all area searches, with their counts."""
     return reports.frequent_search_areas(_enriched(spark, folder))
 
 
@@ -246,38 +286,46 @@ def area_rollup_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts after each cleaning stage and of the enriched output."""
     return reports.load_quality_report(_logs(spark, folder), _enriched(spark, folder))
 
 
 # Log lines.
 
 def python_literal_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw log line converted to JSON text, NULL where the line is not a valid literal."""
     return tables.raw_log_lines(spark, folder).select("file", "lineNo", literal_to_json_col("value").alias("json"))
 
 
 def normalize_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid raw log lines as JSON text, keeping file and line number."""
     return normalize.normalize_log_lines(tables.raw_log_lines(spark, folder))
 
 
 def parse_json_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted JSON log lines parsed with the declared 21-field schema."""
     return json_logs.parse_json_logs(tables.json_log_lines(spark, folder))
 
 
 def quarantine_bad_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON log lines the load must reject instead of loading as NULL rows."""
     return json_logs.quarantine_bad_json_lines(tables.json_log_lines(spark, folder))
 
 
 def json_field_type_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Type errors per log file and field, to catch a changed log writer early."""
     return json_logs.json_field_type_errors(tables.json_log_lines(spark, folder))
 
 
 def union_log_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted JSON lines with the fields only some log writers emit, absent keys as NULL."""
     return json_logs.union_log_schemas(tables.json_log_lines(spark, folder))
 
 
 # Writers: each run writes below a fresh folder and returns what it stored.
 
 def write_clean_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the clean dataset as unpartitioned Parquet and returns what was stored."""
     out = new_work_dir(spark, "clean") + "/clean_data"
     write_parquet(_clean(spark, folder), out)
     return spark.read.schema(CLEAN_SCHEMA).parquet(out)
@@ -290,6 +338,7 @@ def _write_enriched(spark: SparkSession, folder: str) -> str:
 
 
 def write_enriched_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the enriched dataset partitioned by country and returns what was stored."""
     return spark.read.schema(ENRICHED_SCHEMA).parquet(_write_enriched(spark, folder))
 
 
@@ -309,6 +358,7 @@ def read_country(spark: SparkSession, enriched_path: str, country: str | None) -
 
 
 def compact_enriched_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrites the country-partitioned dataset into evenly sized files; rows unchanged."""
     out = _write_enriched(spark, folder)
     staging = new_work_dir(spark, "compact")
     compact_partitions(spark, out, staging, "country", schema=ENRICHED_SCHEMA)
@@ -346,8 +396,10 @@ def listing_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def broker_area_focus(spark: SparkSession, folder: str) -> DataFrame:
+    """Broker-made searches removed by the load, counted per country they point to."""
     return reports.broker_area_focus(_logs(spark, folder), _lookup(spark, folder))
 
 
 def session_search_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct searches per browsing session, summarised per device."""
     return reports.session_search_depth(_logs(spark, folder))
