@@ -20,6 +20,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the entries directly inside ``path`` (empty when it does not exist); one listing call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return set()
+    return {status.getPath().getName() for status in fs.listStatus(hpath)}
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as unpartitioned Parquet, in evenly sized files."""
     df.hint("rebalance").write.mode("overwrite").parquet(path)
@@ -55,8 +65,12 @@ def write_json_lines(
     The write fails before touching anything when any target folder exists.
     """
     spark = lines.sparkSession
-    names = [r[0] for r in lines.select(file_col).distinct().collect()]
-    existing = [n for n in names if path_exists(spark, f"{out_root.rstrip('/')}/{file_col}={n}")]
+    present = child_names(spark, out_root)
+    existing = []
+    if present:
+        # One row per log file name: bounded by the number of log files.
+        names = [r[0] for r in lines.select(file_col).distinct().collect()]
+        existing = [n for n in names if f"{file_col}={n}" in present]
     if existing:
         raise FileExistsError(f"output folders already exist for {sorted(existing)[:10]}")
     (
