@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlake.functions.columns import parse_integral_text
@@ -120,18 +120,18 @@ def _step(state: DataFrame, payload: Sequence[str], nodes: int, join_options: di
 def _materialize(state: DataFrame) -> tuple[DataFrame, int, int]:
     """Checkpoint a round's state and return it with its node and active counts.
 
-    The counts are observed while the checkpoint is written, so a round
-    costs one job, and the next round starts from the written state instead
-    of a plan that would grow with every round.
+    The next round starts from the written state instead of a plan that
+    would grow with every round; the counts are read from the written state.
+    (Observed metrics would save that small job, but an observation attached
+    to a checkpoint left the session unable to serialize later tasks.)
     """
     metrics = [
         F.count(F.lit(1)).alias("nodes"),
         F.count(F.when(F.col("status") == "active", 1)).alias("active"),
     ]
     require_checkpoint_dir(state.sparkSession)
-    observation = Observation()
-    saved = state.observe(observation, *metrics).checkpoint(eager=True)
-    got = observation.get
+    saved = state.checkpoint(eager=True)
+    got = saved.agg(*metrics).first()
     return saved, got["nodes"], got["active"]
 
 
