@@ -8,7 +8,7 @@ holding a third of all rows) over several files instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -94,10 +94,14 @@ def compact_partitions(
     """Rewrite a partitioned Parquet dataset into fewer, evenly sized files per partition.
 
     Rows are unchanged. Each partition value gets ``ceil(rows / target)``
-    files, so a dominant value is split while small ones get a single file.
-    The compacted copy is first written to ``staging`` (which must not exist),
-    then each partition of ``path`` is replaced through Spark's dynamic
-    partition overwrite, which swaps partitions one by one.
+    buckets, so a dominant value is split over several files while small
+    ones get a single file; rows go to buckets by a hash of the whole row.
+    The bucketed rows are first written to ``staging`` (which must not
+    exist) to cut them off from ``path``, then every partition folder of
+    ``path`` is replaced through Spark's dynamic partition overwrite, which
+    swaps partitions one by one. Buckets are numbered densely across all
+    partition values and range-partitioned into as many tasks, which
+    adaptive execution keeps, so each bucket is written by its own task.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     current = reader.parquet(path)
@@ -105,22 +109,25 @@ def compact_partitions(
     files = current.groupBy(F.col(column).alias("_part")).count().select(
         "_part", F.greatest(F.lit(1), F.ceil(F.col("count") / F.lit(target_rows_per_file))).alias("_files")
     )
+    # First bucket number of each partition value, so buckets are numbered 0..total-1.
+    in_order = Window.orderBy(F.col("_part").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    files = files.withColumn("_first", F.coalesce(F.sum("_files").over(in_order), F.lit(0)))
+    total = files.agg(F.sum("_files")).first()[0]
+    if not total:
+        return
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in current.columns])
     bucketed = (
         current.join(F.broadcast(files), F.col(column).eqNullSafe(F.col("_part")), "left")
         .drop("_part")
-        .withColumn("_bucket", F.pmod(row_hash, F.col("_files")))
+        .withColumn("_bucket", F.col("_first") + F.pmod(row_hash, F.col("_files")))
+        .drop("_files", "_first")
     )
+    bucketed.write.mode("errorifexists").parquet(staging)
+    compacted = spark.read.parquet(staging)
     (
-        bucketed.repartition(column, "_bucket")
-        .drop("_files", "_bucket")
-        .write.mode("errorifexists")
-        .partitionBy(column)
-        .parquet(staging)
-    )
-    compacted = (spark.read.schema(schema) if schema is not None else spark.read).parquet(staging)
-    (
-        compacted.write.mode("overwrite")
+        compacted.repartitionByRange(int(total), "_bucket")
+        .drop("_bucket")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)

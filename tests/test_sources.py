@@ -43,3 +43,19 @@ def test_derive_columns(spark):
     df = spark.createDataFrame([(1, "a")], "x bigint, name string")
     out = derive_columns(df, {"country": F.col("name"), "x": F.col("x") + 1}).collect()[0]
     assert (out.x, out.country) == (2, "a")
+
+
+def test_jdbc_ranges_return_every_row_once(spark, tiny_tables, scratch):
+    from searchlake.sources.database import read_db_table, write_db_table
+
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    url = f"jdbc:derby:{os.path.join(scratch, 'db')}"
+    geography = tables.geography(spark, tiny_tables)
+    write_db_table(geography, url + ";create=true", "geography", driver)
+    want = Counter(tuple(r) for r in geography.collect())
+    for balanced in (True, False):
+        df = read_db_table(spark, url, "geography", "geographyId", driver, num_partitions=4, balanced=balanced)
+        assert Counter(tuple(r) for r in df.select(*geography.columns).collect()) == want
+    balanced = read_db_table(spark, url, "geography", "geographyId", driver, num_partitions=4)
+    sizes = balanced.rdd.glom().map(len).collect()
+    assert max(sizes) < 0.5 * sum(sizes), sizes
