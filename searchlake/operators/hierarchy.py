@@ -12,8 +12,10 @@ A round that finalises no node proves that the nodes still active can never
 reach a root or a broken link: their chains run into a cycle. Nodes on or
 above a cycle are then reported as ``cycle``, so resolution always ends.
 
-Every round's state is cut from its lineage with a reliable checkpoint when
-the session has a checkpoint folder, so a lost executor costs one round.
+Every round writes only the nodes still active (finished nodes are written
+once, in the round that finishes them) with a reliable checkpoint, so the
+rounds' output shrinks with the unresolved set and a lost executor costs
+one round.
 
 Optional payloads ride along the same rounds at no extra shuffle:
 
@@ -26,6 +28,7 @@ Optional payloads ride along the same rounds at no extra shuffle:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,10 +87,12 @@ def _payload_columns(with_paths: bool, with_levels: bool) -> list[str]:
     return out
 
 
-def _step(state: DataFrame, payload: Sequence[str], nodes: int, join_options: dict) -> DataFrame:
-    """One doubling round over the active nodes; final nodes pass through."""
-    finals = state.where(F.col("status") == "final")
-    active = state.where(F.col("status") == "active")
+def _step(active: DataFrame, state: DataFrame, payload: Sequence[str], nodes: int, join_options: dict) -> DataFrame:
+    """One doubling round: every active node inherits its pointer's answer or jumps further.
+
+    ``state`` holds every node (finished and active); only the active nodes'
+    new rows are returned.
+    """
     pointer_cols = ["status", "ptr", "dist", "rootId", "depth", "country", "reason", *payload]
     lookup = state.select(
         F.col("geographyId").alias("p_id"), *[F.col(c).alias(f"p_{c}") for c in pointer_cols]
@@ -114,7 +119,7 @@ def _step(state: DataFrame, payload: Sequence[str], nodes: int, join_options: di
             stepped.append(F.when(~missing, F.concat(F.col("seg"), F.col("p_seg"))).alias("seg"))
         else:
             stepped.append(F.coalesce(F.col(c), F.col(f"p_{c}")).alias(c))
-    return finals.unionByName(joined.select(*stepped))
+    return joined.select(*stepped)
 
 
 def _materialize(state: DataFrame) -> tuple[DataFrame, int, int]:
@@ -170,20 +175,24 @@ def resolve_hierarchy(
     if check_unique_ids:
         _check_unique_ids(geography)
     payload = _payload_columns(with_paths, with_levels)
-    state, nodes, active = _materialize(_initial_state(geography, with_paths, with_levels))
+    first, nodes, active = _materialize(_initial_state(geography, with_paths, with_levels))
+    finished = [first.where(F.col("status") == "final")]
+    current = first.where(F.col("status") == "active")
     rounds = 0
     while active > 0:
         if rounds >= max_rounds:
             raise RuntimeError(f"hierarchy not resolved after {max_rounds} rounds")
-        state, _, still_active = _materialize(_step(state, payload, nodes, join_options))
+        state = reduce(DataFrame.unionByName, [*finished, current])
+        stepped, _, still_active = _materialize(_step(current, state, payload, nodes, join_options))
         rounds += 1
         if still_active == active:
             # No node became final: every remaining chain runs into a cycle.
-            state = state.withColumn(
-                "reason", F.when(F.col("status") == "active", F.lit(REASON_CYCLE)).otherwise(F.col("reason"))
-            ).withColumn("status", F.lit("final"))
+            current = current.withColumn("reason", F.lit(REASON_CYCLE)).withColumn("status", F.lit("final"))
             break
+        finished.append(stepped.where(F.col("status") == "final"))
+        current = stepped.where(F.col("status") == "active")
         active = still_active
+    state = reduce(DataFrame.unionByName, [*finished, current])
     out = [
         F.col("geographyId"), F.col("parentId"), F.col("rootId"),
         F.col("depth").cast("int").alias("depth"), F.col("country"), F.col("reason"),
