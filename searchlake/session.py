@@ -53,12 +53,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/searchlake-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint in the session's checkpoint folder."""
-    require_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread CPU-heavy row work over all cores when the input has fewer splits than cores.
 

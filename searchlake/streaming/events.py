@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchlake.functions.columns import event_time
-from searchlake.streaming.logs import _start
+from searchlake.streaming.logs import start_query
 
 
 def as_event_time(column: str | Column) -> Column:
@@ -45,7 +45,7 @@ def dedup_replays(
         "searchId", "loggedAt", "userId", as_event_time("loggedAt").alias("_t")
     )
     unique = events.withWatermark("_t", lateness).dropDuplicates(["searchId", "_t"]).drop("_t")
-    return _start(unique.writeStream.format("parquet").option("path", out), checkpoint, available_now)
+    return start_query(unique.writeStream.format("parquet").option("path", out), checkpoint, available_now)
 
 
 def hourly_search_counts(
@@ -94,7 +94,7 @@ def hourly_search_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return start_query(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
