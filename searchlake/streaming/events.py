@@ -1,9 +1,9 @@
 """Event-time streaming over the search log: replay removal and hourly counts.
 
 Watermarks need a time-zone-aware timestamp, while the log's times carry no
-zone. ``as_event_time`` casts them in the session time zone, and results are
-cast back the same way, which is exact for a zone without daylight-saving
-jumps (run these jobs with ``spark.sql.session.timeZone=UTC``).
+zone. ``as_event_time`` reads a zone-less time as that wall-clock time in
+UTC (through its epoch seconds), so watermarks, windows and results do not
+depend on the session's time zone.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from searchlake.streaming.logs import start_query
 
 
 def as_event_time(column: str | Column) -> Column:
+    """A zone-less timestamp as the instant of the same wall-clock time in UTC, to the second."""
     col = F.col(column) if isinstance(column, str) else column
-    return col.cast("timestamp")
+    return F.timestamp_seconds(F.unix_timestamp(col))
 
 
 def dedup_replays(
@@ -81,14 +82,14 @@ def hourly_search_counts(
         logs.select("searchId", "loggedAt", ran.alias("_ran"))
         .where(F.col("_ran").isNotNull())
         .where(F.col("loggedAt") <= F.col("_ran") + F.expr(f"INTERVAL {lateness}"))
-        .select("searchId", as_event_time("_ran").alias("_t"))
+        .select("searchId", as_event_time("_ran").alias("_t"), F.date_trunc("hour", "_ran").alias("hourStart"))
     )
     counts = (
         timed.withWatermark("_t", watermark_delay)
         .dropDuplicates(["searchId", "_t"])
-        .groupBy(F.window("_t", "1 hour"))
+        .groupBy(F.window("_t", "1 hour"), "hourStart")
         .agg(F.count(F.lit(1)).alias("searches"))
-        .select(F.col("window.start").alias("_start"), "searches")
+        .select(F.col("hourStart").cast("timestamp_ntz").alias("hourStart"), "searches")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -100,5 +101,5 @@ def hourly_search_counts(
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     """Each hour's newest count: ``hourStart`` (zone-less) and ``searches``."""
     updates = spark.read.parquet(out)
-    newest = updates.groupBy("_start").agg(F.max_by("searches", "batch").alias("searches"))
-    return newest.select(F.col("_start").cast("timestamp_ntz").alias("hourStart"), "searches")
+    newest = updates.groupBy("hourStart").agg(F.max_by("searches", "batch").alias("searches"))
+    return newest.select(F.col("hourStart").cast("timestamp_ntz").alias("hourStart"), "searches")

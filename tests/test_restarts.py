@@ -105,3 +105,30 @@ def test_hour_batches_in_one_job_store_what_hourly_merges_store(spark, tiny_tabl
         return Counter(str(r) for r in merge.stored_records(spark, store).collect())
 
     assert stored(one_by_one) == stored(grouped)
+
+
+def test_hourly_counts_do_not_depend_on_the_session_time_zone(spark, tiny_tables, scratch):
+    from searchlake.reference_sql import HOURLY_SEARCH_COUNTS_STREAM, STREAM_DEDUP_REPLAYS
+    from searchlake.streaming import events
+
+    logs = tables.search_logs(spark, tiny_tables)
+    source = os.path.join(scratch, "days")
+    days = [r.d for r in logs.select(F.to_date("loggedAt").alias("d")).distinct().orderBy("d").collect()]
+    for day in days:
+        logs.where(F.to_date("loggedAt") == F.lit(day)).write.parquet(f"{source}/day={day.isoformat()}")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hourly = events.hourly_search_counts(
+            spark, source, logs.schema, f"{scratch}/hourly", f"{scratch}/ck_hourly", max_files=4
+        )
+        replays = events.dedup_replays(spark, source, logs.schema, f"{scratch}/dedup", f"{scratch}/ck_dedup",
+                                       max_files=4)
+        stream_logs.finish([hourly, replays])
+        got_hourly = rows_of_spark(events.read_hourly_counts(spark, f"{scratch}/hourly"))
+        got_replays = rows_of_spark(spark.read.parquet(f"{scratch}/dedup").select("searchId", "loggedAt", "userId"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    con = duckdb_for(tiny_tables)
+    assert got_hourly == rows_of_sql(con, HOURLY_SEARCH_COUNTS_STREAM)
+    assert got_replays == rows_of_sql(con, STREAM_DEDUP_REPLAYS)
