@@ -403,3 +403,10 @@ def broker_area_focus(spark: SparkSession, folder: str) -> DataFrame:
 def session_search_depth(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct searches per browsing session, summarised per device."""
     return reports.session_search_depth(_logs(spark, folder))
+
+
+def searches_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Area searches rolled up to each region and prefecture, with the share of the country's total."""
+    resolved = hierarchy.resolve_hierarchy(tables.geography(spark, folder), with_levels=True)
+    enriched = enrich.enrich_searches(_clean(spark, folder), resolved.select("geographyId", "country"))
+    return reports.searches_by_region(enriched, resolved)

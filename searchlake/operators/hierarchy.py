@@ -20,7 +20,7 @@ one round.
 Optional payloads ride along the same rounds at no extra shuffle:
 
 * ``with_paths``: the ids from the node up to its root;
-* ``with_levels``: the nearest ancestor-or-self name for each of the
+* ``with_levels``: the nearest ancestor-or-self name and id for each of the
   ``AREA_LEVELS`` area types, combined segment by segment with ``coalesce``
   (the nearer segment wins).
 """
@@ -77,13 +77,14 @@ def _initial_state(geography: DataFrame, with_paths: bool, with_levels: bool) ->
     if with_levels:
         for level in AREA_LEVELS:
             cols.append(F.when(F.col("areaType") == F.lit(level), F.col("name")).alias(f"lvl_{level}"))
+            cols.append(F.when(F.col("areaType") == F.lit(level), F.col("geographyId")).alias(f"lvlid_{level}"))
     return geography.select(*cols)
 
 
 def _payload_columns(with_paths: bool, with_levels: bool) -> list[str]:
     out = ["seg"] if with_paths else []
     if with_levels:
-        out += [f"lvl_{level}" for level in AREA_LEVELS]
+        out += [f"lvl_{level}" for level in AREA_LEVELS] + [f"lvlid_{level}" for level in AREA_LEVELS]
     return out
 
 
@@ -203,6 +204,9 @@ def resolve_hierarchy(
         out += [
             F.when(F.col("reason").isNull(), F.col(f"lvl_{level}")).alias(level) for level in AREA_LEVELS
         ]
+        out += [
+            F.when(F.col("reason").isNull(), F.col(f"lvlid_{level}")).alias(f"{level}Id") for level in AREA_LEVELS
+        ]
     return state.select(*out)
 
 
@@ -229,6 +233,6 @@ def area_paths(geography: DataFrame, **join_options) -> DataFrame:
 
 
 def area_levels(geography: DataFrame, **join_options) -> DataFrame:
-    """For each node: country and the nearest region, prefecture and municipality names."""
+    """For each node: country and the nearest region, prefecture and municipality names and ids."""
     resolved = resolve_hierarchy(geography, with_levels=True, **join_options)
-    return resolved.select("geographyId", "country", *AREA_LEVELS)
+    return resolved.select("geographyId", "country", *AREA_LEVELS, *[f"{level}Id" for level in AREA_LEVELS])

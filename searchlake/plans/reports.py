@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from searchlake.functions.columns import date_prefix, event_time
 from searchlake.operators.cleaning import distinct_rows, drop_all_null_rows, select_fields
 from searchlake.operators.enrich import explode_array, left_lookup_join
+from searchlake.operators.joins import lookup_join
 from searchlake.schemas import AMENITY_COLUMNS, SEARCH_COLUMNS
 
 EXACT_TYPES = ("sale", "rent")
@@ -366,3 +367,33 @@ def session_search_depth(search_logs: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_searches") >= 2, 1)).alias("multiSearchSessions"),
         F.max("_searches").alias("maxSearches"),
     )
+
+
+def searches_by_region(enriched: DataFrame, levels: DataFrame, **join_options) -> DataFrame:
+    """Area searches rolled up to each region and prefecture, with the share of the country's total.
+
+    ``levels`` is ``area_levels`` output (nearest region and prefecture of
+    every area, by id and name). One row per country, level (``region`` or
+    ``prefecture``) and area id present: name, searches (enriched rows whose
+    area lies at or below it) and share (of the country's enriched rows).
+    Areas are kept apart by id, since different areas share names.
+    """
+    per_area = enriched.where(F.col("country").isNotNull()).groupBy("country", "areaID").agg(_count("_n"))
+    lookup = levels.select("geographyId", "region", "regionId", "prefecture", "prefectureId")
+    tagged = lookup_join(per_area, lookup, "areaID", "geographyId", "left", **join_options)
+    rolled = tagged.select(
+        "country", "_n",
+        F.explode(F.array(
+            F.struct(F.lit("region").alias("level"), F.col("regionId").alias("areaId"), F.col("region").alias("name")),
+            F.struct(
+                F.lit("prefecture").alias("level"), F.col("prefectureId").alias("areaId"),
+                F.col("prefecture").alias("name"),
+            ),
+        )).alias("_lvl"),
+    ).where(F.col("_lvl.areaId").isNotNull())
+    counts = rolled.groupBy("country", F.col("_lvl.level").alias("level"), F.col("_lvl.areaId").alias("areaId"),
+                            F.col("_lvl.name").alias("name")).agg(F.sum("_n").cast("bigint").alias("searches"))
+    totals = per_area.groupBy("country").agg(F.sum("_n").alias("_total"))
+    return counts.join(totals, "country").select(
+        "country", "level", "areaId", "name", "searches", (F.col("searches") / F.col("_total")).alias("share")
+    )

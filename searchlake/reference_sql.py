@@ -401,6 +401,30 @@ SELECT device, count(*) AS sessions, sum(n)::BIGINT AS searches,
        count(*) FILTER (WHERE n >= 2) AS multiSearchSessions, max(n) AS maxSearches
 FROM (SELECT device, sessionId, count(DISTINCT searchId) AS n FROM search_logs GROUP BY device, sessionId)
 GROUP BY device"""
+SEARCHES_BY_REGION = _with(
+    ENRICHED_CTES
+    + """,
+anc AS (
+  SELECT w.geographyId, unnest(w.path) AS ancestor, unnest(generate_series(1, len(w.path))) AS i FROM walk w
+),
+lv AS (
+  SELECT a.geographyId,
+         arg_max(g.geographyId, a.i) FILTER (WHERE g.areaType = 'region') AS regionId,
+         arg_max(g.geographyId, a.i) FILTER (WHERE g.areaType = 'prefecture') AS prefectureId
+  FROM anc a JOIN geo g ON g.geographyId = a.ancestor GROUP BY a.geographyId
+),
+rolled AS (
+  SELECT e.country, 'region' AS level, lv.regionId AS areaId FROM enriched e JOIN lv ON lv.geographyId = e.areaID
+  WHERE e.country IS NOT NULL AND lv.regionId IS NOT NULL
+  UNION ALL
+  SELECT e.country, 'prefecture', lv.prefectureId FROM enriched e JOIN lv ON lv.geographyId = e.areaID
+  WHERE e.country IS NOT NULL AND lv.prefectureId IS NOT NULL
+),
+totals AS (SELECT country, count(*) AS total FROM enriched WHERE country IS NOT NULL GROUP BY country)""",
+    """SELECT r.country, r.level, r.areaId, g.name, count(*) AS searches, count(*) / t.total AS share
+FROM rolled r JOIN geo g ON g.geographyId = r.areaId JOIN totals t ON t.country = r.country
+GROUP BY r.country, r.level, r.areaId, g.name, t.total""",
+)
 SCAN_TEXT_LINES = "SELECT file, lineNo, value FROM raw_log_lines"
 GATHER_LOG_SHARDS = "SELECT file, lineNo, value FROM json_log_lines"
 WRITE_CLEAN_PARQUET = CLEAN_SEARCH_DATA
@@ -466,6 +490,7 @@ BY_QUERY: dict[str, str] = {
     "load_search_lake": LOAD_SEARCH_LAKE,
     "broker_area_focus": BROKER_AREA_FOCUS,
     "session_search_depth": SESSION_SEARCH_DEPTH,
+    "searches_by_region": SEARCHES_BY_REGION,
     "resume_after_stop": RESUME_AFTER_STOP,
     "merge_new_searches": MERGE_NEW_SEARCHES,
     "stream_json_log_ingest": STREAM_JSON_LOG_INGEST,
