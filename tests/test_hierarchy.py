@@ -120,3 +120,35 @@ def test_enrich_salted_path_matches(spark, small_tables):
         str(r) for r in enrich_searches(clean, lookup, broadcast_max_rows=0, hot_fraction=0.01).collect()
     )
     assert plain == salted
+
+
+def test_salted_join_spreads_a_key_holding_a_third_of_the_rows(spark):
+    from pyspark.sql import functions as F
+
+    from searchlake.operators.joins import lookup_join
+
+    facts = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 997 + 2).alias("k"), F.col("id")
+    )
+    lookup = spark.range(1, 1000).select(F.col("id").alias("key"), (F.col("id") * 10).alias("value"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+
+    def largest_task(hot_fraction):
+        joined = lookup_join(facts, lookup, "k", "key", "left", broadcast_max_rows=0,
+                             hot_fraction=hot_fraction, salt_buckets=8)
+        return max(r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()), joined
+
+    try:
+        unsalted, _ = largest_task(1.0)
+        salted, joined = largest_task(0.01)
+        rows = joined.collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 30000
+    assert all(r.value == r.k * 10 for r in rows if r.k < 1000)
+    assert unsalted >= 10000
+    assert salted < 0.5 * unsalted, (salted, unsalted)
