@@ -123,7 +123,7 @@ def _step(active: DataFrame, state: DataFrame, payload: Sequence[str], nodes: in
     return joined.select(*stepped)
 
 
-def _materialize(state: DataFrame) -> tuple[DataFrame, int, int]:
+def _materialize(state: DataFrame, count_ids: bool = False) -> tuple[DataFrame, int, int]:
     """Checkpoint a round's state and return it with its node and active counts.
 
     The next round starts from the written state instead of a plan that
@@ -135,9 +135,13 @@ def _materialize(state: DataFrame) -> tuple[DataFrame, int, int]:
         F.count(F.lit(1)).alias("nodes"),
         F.count(F.when(F.col("status") == "active", 1)).alias("active"),
     ]
+    if count_ids:
+        metrics.append(F.count_distinct("geographyId").alias("ids"))
     require_checkpoint_dir(state.sparkSession)
     saved = state.checkpoint(eager=True)
     got = saved.agg(*metrics).first()
+    if count_ids and got["ids"] != got["nodes"]:
+        _raise_on_repeated_ids(saved)
     return saved, got["nodes"], got["active"]
 
 
@@ -145,12 +149,11 @@ class DuplicateAreaIds(ValueError):
     """Raised when an area id appears on more than one geography row."""
 
 
-def _check_unique_ids(geography: DataFrame) -> None:
+def _raise_on_repeated_ids(geography: DataFrame) -> None:
     repeated = (
         geography.groupBy("geographyId").count().where(F.col("count") > 1).select("geographyId").limit(5).collect()
     )
-    if repeated:
-        raise DuplicateAreaIds(f"area ids repeated in the geography: {[r[0] for r in repeated]}")
+    raise DuplicateAreaIds(f"area ids repeated in the geography: {[r[0] for r in repeated]}")
 
 
 def resolve_hierarchy(
@@ -169,14 +172,12 @@ def resolve_hierarchy(
     ``missing_parent`` or ``cycle``), plus ``path`` (root first) and the
     ``AREA_LEVELS`` names when requested. Ids must be unique: a repeated id
     would multiply every joined row, so it raises ``DuplicateAreaIds``
-    (one aggregation over the ids; pass ``check_unique_ids=False`` when the
-    source guarantees uniqueness). ``max_rounds`` only guards against a
+    (counted along with the first round's state; pass
+    ``check_unique_ids=False`` when the source guarantees uniqueness). ``max_rounds`` only guards against a
     misconfigured input; 64 rounds resolve chains up to 2**64 deep.
     """
-    if check_unique_ids:
-        _check_unique_ids(geography)
     payload = _payload_columns(with_paths, with_levels)
-    first, nodes, active = _materialize(_initial_state(geography, with_paths, with_levels))
+    first, nodes, active = _materialize(_initial_state(geography, with_paths, with_levels), check_unique_ids)
     finished = [first.where(F.col("status") == "final")]
     current = first.where(F.col("status") == "active")
     rounds = 0
