@@ -113,3 +113,19 @@ def test_enrich_explode_drops_null_and_empty(spark):
 
     out = left_lookup_join(explode_array(df), lookup).collect()
     assert Counter((r.areaID, r.country) for r in out) == Counter({(1, "X"): 2, (None, None): 1})
+
+
+def test_integral_text_parsing(spark, ansi):
+    from searchlake.functions.columns import integral_text_valid, parse_integral_text
+
+    cases = {
+        "12": (12, True), " 12 ": (12, True), "12.0": (12, True), "12.000": (12, True), "007": (7, True),
+        "12.5": (None, False), "-1": (None, False), "+1": (None, False), "1e3": (None, False),
+        "": (None, False), "   ": (None, False), "x": (None, False), "\t12": (None, False),
+        "9223372036854775807": (9223372036854775807, True), "9223372036854775808": (None, False),
+        None: (None, True),
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: (r.v, r.ok) for r in df.select("t", parse_integral_text("t").alias("v"),
+                                                integral_text_valid("t").alias("ok")).collect()}
+    assert got == cases
