@@ -129,3 +129,23 @@ def test_integral_text_parsing(spark, ansi):
     got = {r.t: (r.v, r.ok) for r in df.select("t", parse_integral_text("t").alias("v"),
                                                 integral_text_valid("t").alias("ok")).collect()}
     assert got == cases
+
+
+def test_event_time_and_day_parsing(spark, ansi):
+    import datetime
+
+    from searchlake.functions.columns import date_prefix, event_time
+
+    cases = {
+        "2021-04-01 10:20:30": (datetime.datetime(2021, 4, 1, 10, 20, 30), datetime.date(2021, 4, 1)),
+        "2021-02-30 10:20:30": (None, None),
+        "2021-04-01T10:20:30": (None, datetime.date(2021, 4, 1)),
+        "2021-04-01 25:00:00": (None, datetime.date(2021, 4, 1)),
+        "2021-04-01": (None, datetime.date(2021, 4, 1)),
+        "21-04-01 10:20:30": (None, None),
+        "": (None, None),
+        None: (None, None),
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "d string")
+    got = {r.d: (r.t, r.day) for r in df.select("d", event_time("d").alias("t"), date_prefix("d").alias("day")).collect()}
+    assert got == cases
