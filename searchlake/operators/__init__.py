@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, filling defaults, hierarchy resolution, lookup joins."""

@@ -1,0 +1 @@
+"""Writers: clean and country-partitioned Parquet, JSON-lines folders, partition compaction."""

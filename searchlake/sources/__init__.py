@@ -1,0 +1 @@
+"""Readers: text logs with line numbers, JSON-line validation, JDBC and SQLite tables."""

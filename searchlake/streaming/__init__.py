@@ -1,0 +1 @@
+"""Continuous jobs on Structured Streaming: ingest, country counts, replays, hourly counts, normalisation."""
