@@ -59,3 +59,17 @@ def test_jdbc_ranges_return_every_row_once(spark, tiny_tables, scratch):
     balanced = read_db_table(spark, url, "geography", "geographyId", driver, num_partitions=4)
     sizes = balanced.rdd.glom().map(len).collect()
     assert max(sizes) < 0.5 * sum(sizes), sizes
+
+
+def test_command_line_load_and_report(spark, tiny_tables, scratch, capsys):
+    from searchlake.__main__ import main
+    from searchlake.sinks.files import write_json_lines
+
+    logs = os.path.join(scratch, "logs")
+    write_json_lines(tables.json_log_lines(spark, tiny_tables), logs)
+    out = os.path.join(scratch, "lake")
+    assert main(["load", "--logs", logs, "--out", out,
+                 "--geography-parquet", os.path.join(tiny_tables, "geography.parquet")]) == 0
+    assert spark.read.parquet(os.path.join(out, "clean_data")).count() > 0
+    assert main(["report", "area_searches_by_country", "--tables", tiny_tables]) == 0
+    assert "searches" in capsys.readouterr().out
