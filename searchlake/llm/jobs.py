@@ -7,9 +7,11 @@ every row and whole texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlake.llm import language_id, quality_classifier, quality_rules
+from searchlake.llm import language_id, packing, quality_classifier, quality_rules
 from searchlake.tables import read_table
 
 
@@ -26,3 +28,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:
     """Word and repetition counts of every document, and whether the quality rules keep it."""
     return quality_rules.judged_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def vocabulary(name: str) -> str:
+    """Path of a tokenizer's vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as pieces of 4096-token training sequences."""
+    return packing.pack(read_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
