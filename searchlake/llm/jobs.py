@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlake.llm import language_id, packing, quality_classifier, quality_rules
+from searchlake.llm import byte_bpe, language_id, ngram_join, packing, quality_classifier, quality_rules, sharding
+from searchlake.session import new_work_dir
 from searchlake.tables import read_table
 
 
@@ -38,3 +39,18 @@ def vocabulary(name: str) -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of 4096-token training sequences."""
     return packing.pack(read_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def tokenized_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level token counts of every document, with digests of the ids and of the text decoded from them."""
+    return byte_bpe.round_trip(read_table(spark, folder, "documents"), vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents into 40 shuffled shards and list where each one stands."""
+    return sharding.shard_slots(sharding.write_shards(read_table(spark, folder, "documents"), new_work_dir(spark, "shards")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by at least 90 % similarity of their three-word n-grams."""
+    return ngram_join.similar_documents(read_table(spark, folder, "documents"))

@@ -23,7 +23,8 @@ SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 GRAM_BYTES = 4
 BUCKET_BITS = 18
-LEAST_RATIO = -0.1
+LEAST_RATIO = -0.3
+PSEUDO_COUNT = 2.0
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -130,11 +131,9 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, trusted_limit: int = 20_000)
     corpus = gram_counts(docs)
     if not good.sum():
         return LikelihoodRatio(np.zeros(len(good)))
-    share = corpus / corpus.sum()
-    # An n-gram that trusted text lacks is held to be ten times rarer there than in the corpus, or so, by its count.
-    smoothed = (good + 10 * share) / (good.sum() + 10)
-    ratio = np.log(np.maximum(smoothed, 1e-12)) - np.log(np.maximum(share, 1e-12))
-    return LikelihoodRatio(np.clip(ratio, -5, 5))
+    # Pseudo-counts keep n-grams that are rare in the corpus, and so may be missing by chance, near a ratio of 1.
+    expected = corpus * (good.sum() / corpus.sum())
+    return LikelihoodRatio(np.log((good + PSEUDO_COUNT) / (expected + PSEUDO_COUNT)))
 
 
 def judge(docs: DataFrame, ratio: LikelihoodRatio, least_ratio: float = LEAST_RATIO) -> DataFrame:

@@ -8,22 +8,28 @@ a corpus are repeats, for which encoding is one dictionary lookup.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 600_000
+PIECES_KEPT = 600_000
 
 
-class WordEncoder:
-    """Encode texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does."""
+class PieceEncoder:
+    """Encodes texts piece by piece and remembers the ids of pieces.
 
-    def __init__(self, path: str, words_kept: int = WORDS_KEPT) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._words_kept = words_kept
+    ``split`` cuts a text into pieces that can be encoded on their own, ``encode_new``
+    returns the ids of pieces not met before. Past ``pieces_kept`` pieces, all are forgotten.
+    """
+
+    def __init__(
+        self, split: Callable[[str], list[str]], encode_new: Callable[[list[str]], list[list[int]]], pieces_kept: int = PIECES_KEPT
+    ) -> None:
+        self._split = split
+        self._encode_new = encode_new
+        self._pieces_kept = pieces_kept
         self._forget()
 
     def _forget(self) -> None:
@@ -34,7 +40,7 @@ class WordEncoder:
         self._used = 0
 
     def _learn(self, unknown: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch(unknown, add_special_tokens=False)]
+        encoded = self._encode_new(unknown)
         first = len(self._places)
         self._places.update(zip(unknown, range(first, first + len(unknown))))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
@@ -49,10 +55,9 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the ``len + 1`` offsets of the texts in them."""
-        if len(self._places) > self._words_kept:
+        if len(self._places) > self._pieces_kept:
             self._forget()
-        # Only plain spaces and line ends are cut at; the tokenizer itself deals with rarer white space inside a piece.
-        pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        pieces = [self._split(text or "") for text in texts]
         unknown = set().union(*pieces) - self._places.keys()
         if unknown:
             self._learn(sorted(unknown))
@@ -73,6 +78,17 @@ def _grown(array: np.ndarray, size: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder that all tasks of one Python worker share."""
-    return WordEncoder(path)
+def word_encoder(path: str) -> PieceEncoder:
+    """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)`` does; all tasks of a Python worker share it."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+
+    def split(text: str) -> list[str]:
+        # The tokenizer itself deals with rarer white space inside a piece.
+        return text.replace("\n", " ").split(" ")
+
+    def encode_new(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    return PieceEncoder(split, encode_new)
