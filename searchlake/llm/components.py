@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,3 +59,20 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             right += near[first].tolist()
             group[np.isin(group[:i + 1], [*groups, i]).nonzero()[0]] = groups[0]
     return np.array(left, np.int64), np.array(right, np.int64)
+
+
+def whole_runs(batches, column: str) -> Iterator[pa.Table]:
+    """Regroup batches sorted by ``column`` so that rows with an equal value arrive in one table."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        table = pa.concat_tables([held, table]) if held is not None else table
+        values = table[column].to_numpy()
+        cut = int(np.searchsorted(values, values[-1]))
+        if cut:
+            yield table.slice(0, cut)
+        held = table.slice(cut)
+    if held is not None:
+        yield held

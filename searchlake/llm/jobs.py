@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlake.llm import byte_bpe, language_id, ngram_join, packing, quality_classifier, quality_rules, sharding
+from searchlake.llm import byte_bpe, language_id, lattice, ngram_join, packing, quality_classifier, quality_rules, sharding, training_order
 from searchlake.session import new_work_dir
 from searchlake.tables import read_table
 
@@ -54,3 +54,14 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by at least 90 % similarity of their three-word n-grams."""
     return ngram_join.similar_documents(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of at least 0.9."""
+    return lattice.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token sequences in a random training order and list them by slot."""
+    docs = read_table(spark, folder, "documents")
+    return training_order.write_training_order(docs, vocabulary("word_bpe_49k.json"), new_work_dir(spark, "training-order"))
