@@ -13,6 +13,7 @@ import base64
 import hashlib
 import re
 from functools import lru_cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -21,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from searchlake.llm.text_arrays import Block, with_measures
-from searchlake.llm.tokens import PieceEncoder
+from searchlake.llm.tokens import PIECES_KEPT, PieceEncoder
 
 # The pattern that cuts a text into words, which never share a token.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,8 +31,31 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _STRETCH = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 
-# In each round, the pairs of a word's lowest rank merge; of overlapping ones, every other, from the left.
+_LAST_STATE = """
+SELECT word, id FROM tokens t JOIN (SELECT word, max(round) AS round FROM tokens GROUP BY word) USING (word, round)
+ORDER BY word, position
+"""
+
+# In each round, the leftmost of a word's pairs of lowest rank merges. Positions take eight bits.
 MERGE_QUERY = """
+WITH RECURSIVE tokens(word, position, id, round) AS (
+    SELECT word, position, id, 0 FROM letters
+  UNION ALL
+    SELECT word, position, CASE WHEN position = best & 255 THEN (best >> 8)::INTEGER ELSE id END, round + 1
+    FROM (
+        SELECT t.*, min(m.merged::BIGINT * 256 + position) OVER (PARTITION BY word) AS best
+        FROM (
+            SELECT *, lead(id) OVER by_place AS next_id, lag(position) OVER by_place AS before
+            FROM tokens WINDOW by_place AS (PARTITION BY word ORDER BY position)
+        ) t LEFT JOIN merge_table m ON m.first_id = t.id AND m.second_id = t.next_id
+    )
+    WHERE best IS NOT NULL AND before IS DISTINCT FROM best & 255
+)
+""" + _LAST_STATE
+LONG_WORD = 255
+
+# For longer words: all pairs of lowest rank merge in one round; of overlapping ones, every other, from the left.
+LONG_MERGE_QUERY = """
 WITH RECURSIVE tokens(word, position, id, round) AS (
     SELECT word, position, id, 0 FROM letters
   UNION ALL
@@ -53,9 +77,7 @@ WITH RECURSIVE tokens(word, position, id, round) AS (
     )
     WHERE NOT absorbed
 )
-SELECT word, id FROM tokens t JOIN (SELECT word, max(round) AS round FROM tokens GROUP BY word) USING (word, round)
-ORDER BY word, position
-"""
+""" + _LAST_STATE
 
 DECODE_QUERY = """
 SELECT text, string_agg(characters, '' ORDER BY position) AS characters
@@ -84,6 +106,7 @@ class ByteBpe:
         self._keep("merge_table", dict(zip(("first_id", "second_id", "merged"), np.array(merges, np.int32).T)))
         self._keep("vocabulary", {"id": np.fromiter(ranks.values(), np.int32), "characters": [t.decode("latin-1") for t in ranks]})
         self._words = regex.compile(SPLIT_PATTERN)
+        self._word_ids: dict[str, np.ndarray] = {}
         self._encoder = PieceEncoder(_STRETCH.findall, self._encode_stretches)
 
     def _keep(self, name: str, columns: dict) -> None:
@@ -98,25 +121,34 @@ class ByteBpe:
         finally:
             self._database.unregister(name)
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words that the split pattern has cut."""
-        raw = [word.encode() for word in words]
-        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+    def _merge(self, words: list[bytes], query: str) -> list[np.ndarray]:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
         position = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         letters = {
-            "word": np.repeat(np.arange(len(raw), dtype=np.int32), sizes),
+            "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
             "position": position.astype(np.int32),
-            "id": self._byte_ids[np.frombuffer(b"".join(raw), np.uint8)],
+            "id": self._byte_ids[np.frombuffer(b"".join(words), np.uint8)],
         }
-        found = self._query(MERGE_QUERY, "letters", letters)
-        counts = np.bincount(found["word"].to_numpy(), minlength=len(raw))
+        found = self._query(query, "letters", letters)
+        counts = np.bincount(found["word"].to_numpy(), minlength=len(words))
         return np.split(found["id"].to_numpy(), np.cumsum(counts)[:-1])
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words that the split pattern has cut."""
+        for query, chosen in (
+            (MERGE_QUERY, [w for w in words if len(w.encode()) <= LONG_WORD]),
+            (LONG_MERGE_QUERY, [w for w in words if len(w.encode()) > LONG_WORD]),
+        ):
+            if chosen:
+                self._word_ids.update(zip(chosen, self._merge([w.encode() for w in chosen], query)))
+
     def _encode_stretches(self, stretches: list[str]) -> list[np.ndarray]:
         cut = [self._words.findall(stretch) for stretch in stretches]
-        words = sorted(set().union(*cut))
-        ids = dict(zip(words, self.encode_words(words) if words else []))
-        nothing = np.zeros(0, np.int32)
+        words = set(chain.from_iterable(cut))
+        if len(self._word_ids) > PIECES_KEPT:
+            self._word_ids.clear()
+        self._learn_words(sorted(words - self._word_ids.keys()))
+        ids, nothing = self._word_ids, np.zeros(0, np.int32)
         return [ids[c[0]] if len(c) == 1 else np.concatenate([nothing, *(ids[w] for w in c)]) for c in cut]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
