@@ -42,6 +42,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = stored(_below(small.union(least.select("a", "least"))), "links")
 
 
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """(id, component) for every id in (id, parent) rows of a forest, named after the tree's root.
+
+    Every round doubles how far each id looks up, so it takes as many as the logarithm of the depth.
+    """
+    reached = stored(parents.select("id", F.col("parent").alias("component")), "roots")
+    while True:
+        further = reached.select(F.col("id").alias("component"), F.col("component").alias("further"))
+        reached = stored(reached.join(further, "component", "left").select(
+            "id", F.coalesce("further", "component").alias("component"), F.col("further").isNotNull().alias("moved")
+        ), "roots")
+        if reached.where("moved").isEmpty():
+            return reached.drop("moved")
+
+
 def _below(links: DataFrame) -> DataFrame:
     return links.where("a > b").distinct()
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlake.llm.components import connected_components, stored
+from searchlake.llm.components import stored, tree_roots
 
 # "On Monday, Ann wrote:" just above a quotation belongs to the quotation.
 ATTRIBUTION = r"(?m)^[^>\n]*:[ \t]*\n(?=[ \t]*>)"
@@ -58,7 +58,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "count", "reply_to"))["reply_to"].alias("reply_to"))
     )
     answered = stored(answered, "replies")
-    conversations = connected_components(answered.select(F.col("message_id").alias("a"), F.col("reply_to").alias("b")))
+    conversations = tree_roots(answered.select(F.col("message_id").alias("id"), F.col("reply_to").alias("parent")))
     joined = parsed.drop("hashes").join(answered, "message_id", "left").join(
         conversations.withColumnRenamed("id", "message_id"), "message_id", "left"
     )
