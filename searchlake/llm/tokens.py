@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -58,12 +59,14 @@ class PieceEncoder:
         if len(self._places) > self._pieces_kept:
             self._forget()
         pieces = [self._split(text or "") for text in texts]
-        unknown = set().union(*pieces) - self._places.keys()
-        if unknown:
-            self._learn(sorted(unknown))
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        lookup = self._places.__getitem__
-        places = np.fromiter((p for piece in pieces for p in map(lookup, piece)), np.int64, int(counts.sum()))
+        flat = list(chain.from_iterable(pieces))
+        places = np.fromiter(map(self._places.get, flat, repeat(-1)), np.int64, len(flat))
+        missing = np.flatnonzero(places < 0).tolist()
+        if missing:
+            unknown = [flat[i] for i in missing]
+            self._learn(list(dict.fromkeys(unknown)))
+            places[missing] = np.fromiter(map(self._places.__getitem__, unknown), np.int64, len(unknown))
         lengths = self._lengths[places]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         within = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
@@ -85,10 +88,12 @@ def word_encoder(path: str) -> PieceEncoder:
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
     def split(text: str) -> list[str]:
-        # The tokenizer itself deals with rarer white space inside a piece.
+        # The tokenizer itself deals with rarer white space inside a piece. It lower-cases letters one
+        # by one, as Python does but for the capital sigma.
+        text = text if "\u03a3" in text else text.lower()
         return text.replace("\n", " ").split(" ")
 
     def encode_new(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     return PieceEncoder(split, encode_new)
