@@ -48,6 +48,11 @@ def event_time(column: str | Column) -> Column:
     )
 
 
+def hour_start(column: str) -> Column:
+    """Start of a zone-less timestamp's hour, without passing through the session's time zone."""
+    return F.concat(F.substring(F.col(column).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def date_prefix(column: str | Column) -> Column:
     """The first ten characters read as a ``YYYY-MM-DD`` date; NULL when unreadable."""
     col = F.col(column) if isinstance(column, str) else column

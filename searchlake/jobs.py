@@ -117,8 +117,8 @@ def clean_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_search_data(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean dataset as the load stores it: cleaned searches with defaults filled."""
-    return _clean(spark, folder)
+    """Stores the clean dataset, cleaned searches with defaults filled, and returns what was stored."""
+    return write_clean_parquet(spark, folder)
 
 
 # Geography hierarchy.
@@ -167,8 +167,8 @@ def left_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_searches(spark: SparkSession, folder: str) -> DataFrame:
-    """The enriched dataset: one row per searched area of each clean search, with its country."""
-    return _enriched(spark, folder).select(*ENRICHED_COLUMNS)
+    """Stores one row per searched area of each clean search, by country, and returns what was stored."""
+    return write_enriched_by_country(spark, folder).select(*ENRICHED_COLUMNS)
 
 
 def enrich_with_area_levels(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,7 +121,9 @@ def _step(active: DataFrame, state: DataFrame, payload: Sequence[str], nodes: in
         if c == "seg":
             stepped.append(F.when(~missing, F.concat(F.col("seg"), F.col("p_seg"))).alias("seg"))
         else:
-            stepped.append(F.coalesce(F.col(c), F.col(f"p_{c}")).alias(c))
+            # A level's name goes with its id, also where the nearest area has no name.
+            own = F.col(c.replace("lvl_", "lvlid_")).isNotNull()
+            stepped.append(F.when(own, F.col(c)).otherwise(F.col(f"p_{c}")).alias(c))
     return joined.select(*stepped)
 
 

@@ -46,6 +46,9 @@ def lookup_join(
         raise ValueError(f"unsupported join type {how!r}")
     extra = [c for c in lookup.columns if c != lookup_key]
     right = lookup.withColumnRenamed(lookup_key, "_lk")
+    if facts.isStreaming:
+        # A stream cannot be counted to find its hot keys; each micro-batch is planned by its own size.
+        return facts.join(right, F.col(fact_key) == F.col("_lk"), how).drop("_lk")
     size = lookup.count() if lookup_rows is None else lookup_rows
     if size <= broadcast_max_rows:
         joined = facts.join(F.broadcast(right), F.col(fact_key) == F.col("_lk"), how)
@@ -76,7 +79,8 @@ def _salted_join(
         facts.join(F.broadcast(hot), F.col(fact_key) == F.col("_hk"), "left")
         .withColumn(
             "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact_cols]), F.lit(salt_buckets)))
+            # Keys that are NULL match nothing, so they can go anywhere.
+            F.when(F.col("_hot") | F.col(fact_key).isNull(), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact_cols]), F.lit(salt_buckets)))
             .otherwise(F.lit(0)),
         )
         .drop("_hk", "_hot")

@@ -82,14 +82,18 @@ def clean_from_store(spark: SparkSession, store: str) -> DataFrame:
     return records.select(*SEARCH_COLUMNS).transform(drop_fields, BROKER_COLUMNS).transform(fill_search_ranges)
 
 
-def _batch_start(batch_hours: int) -> F.Column:
-    """Start of the batch holding ``loggedAt``: whole hours, ``batch_hours`` dividing a day."""
+def _batch_id(batch_hours: int = 1) -> F.Column:
+    """``yyyyMMddHH`` of the first hour of the batch holding ``loggedAt``; ``batch_hours`` divides a day.
+
+    Read from the timestamp's text: date functions would pass through the session's time
+    zone, where an hour can be missing.
+    """
     if 24 % batch_hours:
         raise ValueError("batch_hours must divide 24")
-    block = F.floor(F.hour("loggedAt") / F.lit(batch_hours)) * F.lit(batch_hours)
-    return F.date_trunc("day", F.col("loggedAt")).cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), block.cast("int")
-    )
+    text = F.col("loggedAt").cast("string")
+    hour = F.substring(text, 12, 2).cast("int")
+    first = (hour - hour % F.lit(batch_hours)).cast("string")
+    return F.concat(F.translate(F.substring(text, 1, 10), "-", ""), F.lpad(first, 2, "0"))
 
 
 def hour_batches(search_logs: DataFrame, batch_hours: int = 1) -> list[str]:
@@ -97,7 +101,7 @@ def hour_batches(search_logs: DataFrame, batch_hours: int = 1) -> list[str]:
 
     Only the distinct batch starts are collected: at most 24 per day of log.
     """
-    ids = search_logs.select(F.date_format(_batch_start(batch_hours), "yyyyMMddHH").alias("b"))
+    ids = search_logs.select(_batch_id(batch_hours).alias("b"))
     return [r.b for r in ids.distinct().orderBy("b").collect()]
 
 
@@ -120,7 +124,7 @@ def merge_hour_batches(spark: SparkSession, store: str, search_logs: DataFrame,
     """Merge the consecutive hourly batches ``hour_ids`` (``yyyyMMddHH``) of the log in one job."""
     if not hour_ids:
         return
-    hour = F.date_format(F.date_trunc("hour", F.col("loggedAt")), "yyyyMMddHH")
+    hour = _batch_id()
     start = F.to_timestamp_ntz(F.lit(hour_ids[0]), F.lit("yyyyMMddHH"))
     end = F.to_timestamp_ntz(F.lit(hour_ids[-1]), F.lit("yyyyMMddHH")) + F.make_dt_interval(F.lit(0), F.lit(1))
     rows = search_logs.where((F.col("loggedAt") >= start) & (F.col("loggedAt") < end))

@@ -53,6 +53,10 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/searchlake-{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Spark's usual size of one input split.
+SPLIT_BYTES = 128 << 20
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread CPU-heavy row work over all cores when the input has fewer splits than cores.
 
@@ -63,7 +67,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # The planner's estimate costs nothing; counting partitions can run parts of the plan.
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return df.repartition(cores) if size < cores * SPLIT_BYTES else df

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from searchlake.functions.columns import event_time
+from searchlake.functions.columns import event_time, hour_start
 from searchlake.streaming.logs import start_query
 
 
@@ -82,7 +82,7 @@ def hourly_search_counts(
         logs.select("searchId", "loggedAt", ran.alias("_ran"))
         .where(F.col("_ran").isNotNull())
         .where(F.col("loggedAt") <= F.col("_ran") + F.expr(f"INTERVAL {lateness}"))
-        .select("searchId", as_event_time("_ran").alias("_t"), F.date_trunc("hour", "_ran").alias("hourStart"))
+        .select("searchId", as_event_time("_ran").alias("_t"), hour_start("_ran").alias("hourStart"))
     )
     counts = (
         timed.withWatermark("_t", watermark_delay)
