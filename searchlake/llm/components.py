@@ -47,14 +47,17 @@ def tree_roots(parents: DataFrame) -> DataFrame:
 
     Every round doubles how far each id looks up, so it takes as many as the logarithm of the depth.
     """
-    reached = stored(parents.select("id", F.col("parent").alias("component")), "roots")
+    climbing = stored(parents.select("id", F.col("parent").alias("component")), "roots")
+    arrived = climbing.where("false")
     while True:
-        further = reached.select(F.col("id").alias("component"), F.col("component").alias("further"))
-        reached = stored(reached.join(further, "component", "left").select(
+        further = arrived.union(climbing).select(F.col("id").alias("component"), F.col("component").alias("further"))
+        step = stored(climbing.join(further, "component", "left").select(
             "id", F.coalesce("further", "component").alias("component"), F.col("further").isNotNull().alias("moved")
         ), "roots")
-        if reached.where("moved").isEmpty():
-            return reached.drop("moved")
+        arrived = arrived.union(step.where("not moved").drop("moved"))
+        climbing = step.where("moved").drop("moved")
+        if climbing.isEmpty():
+            return arrived
 
 
 def _below(links: DataFrame) -> DataFrame:
