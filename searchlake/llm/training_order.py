@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -93,9 +92,9 @@ def write_training_order(
     firsts = np.cumsum([0, *(r["count"] for r in sizes)])
     offsets = spark.createDataFrame([(r.part, int(first)) for r, first in zip(sizes, firsts)], "part long, first long")
 
-    @F.pandas_udf("long")
-    def slot(index: pd.Series) -> pd.Series:
-        return pd.Series(permuted(index.to_numpy(), total, key))
+    @F.arrow_udf("long")
+    def slot(index: pa.Array) -> pa.Array:
+        return pa.array(permuted(index.to_numpy(), total, key))
 
     def write(batches: Iterator[pa.RecordBatch]):
         store, root = fs.FileSystem.from_uri(folder)
@@ -123,9 +122,10 @@ def write_training_order(
         finish()
 
     placed = held.join(F.broadcast(offsets), "part").withColumn("slot", slot(F.col("first") + F.col("place")))
-    placed = placed.select("slot", F.floor(F.col("slot") / slots_per_shard).alias("shard"), "n_tokens", "ids")
+    placed = placed.select("slot", F.expr(f"slot div {slots_per_shard}").alias("shard"), "n_tokens", "ids")
     shards = max(1, -(-total // slots_per_shard))
-    ordered = placed.repartitionByRange(shards, "shard").sortWithinPartitions("slot")
+    # A partition is the range of slots of one shard; the bounds are known, so none have to be sampled.
+    ordered = placed.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("slot")
     return stored(ordered.mapInArrow(write, "slot long, shard long, n_tokens long, ids_crc32 long"), "slots")
 
 
