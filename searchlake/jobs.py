@@ -287,7 +287,7 @@ def area_rollup_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts after each cleaning stage and of the enriched output."""
-    return reports.load_quality_report(_logs(spark, folder), _enriched(spark, folder))
+    return reports.load_quality_report(_logs(spark, folder), _lookup(spark, folder))
 
 
 # Log lines.
@@ -298,13 +298,16 @@ def python_literal_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid raw log lines as JSON text, keeping file and line number."""
-    return normalize.normalize_log_lines(tables.raw_log_lines(spark, folder))
+    """Stores the raw log as JSON lines, one folder per file, and its invalid lines as rejects; returns the valid lines."""
+    return write_json_lines(spark, folder)
 
 
 def parse_json_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted JSON log lines parsed with the declared 21-field schema."""
-    return json_logs.parse_json_logs(tables.json_log_lines(spark, folder))
+    """Stores accepted JSON log lines, parsed with the declared schema, and rejected ones; returns the accepted."""
+    root = new_work_dir(spark, "parsed")
+    accepted, rejected = json_logs.store_json_lines(tables.json_log_lines(spark, folder), f"{root}/lines")
+    rejected.write.parquet(f"{root}/rejected")
+    return accepted
 
 
 def quarantine_bad_json_lines(spark: SparkSession, folder: str) -> DataFrame:

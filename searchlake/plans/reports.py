@@ -155,20 +155,20 @@ def _deduplicated_rows(search_logs: DataFrame) -> DataFrame:
 
 
 def broker_search_activity(search_logs: DataFrame) -> DataFrame:
-    """Searches removed as broker-made, per broker id: own searches and group searches."""
-    rows = _deduplicated_rows(search_logs)
-    own = rows.where(F.col("brokerID").isNotNull()).groupBy("brokerID").agg(_count("ownSearches"))
-    group = (
-        rows.select(F.explode(F.array_distinct("brokerIDs")).alias("brokerID"))
-        .where(F.col("brokerID").isNotNull())
-        .groupBy("brokerID")
-        .agg(_count("groupSearches"))
-    )
-    both = own.join(group, "brokerID", "full")
-    return both.select(
-        "brokerID",
-        F.coalesce("ownSearches", F.lit(0)).cast("bigint").alias("ownSearches"),
-        F.coalesce("groupSearches", F.lit(0)).cast("bigint").alias("groupSearches"),
+    """Searches removed as broker-made, per broker id: own searches and group searches.
+
+    Every deduplicated row names its own broker and its group's brokers in one
+    list, so the log is deduplicated once for both counts.
+    """
+
+    def named(broker: F.Column, own: int, group: int) -> F.Column:
+        return F.struct(broker.alias("brokerID"), F.lit(own).alias("_own"), F.lit(group).alias("_group"))
+
+    own = F.array(named(F.col("brokerID"), 1, 0))
+    group = F.transform(F.array_distinct("brokerIDs"), lambda broker: named(broker, 0, 1))
+    brokers = _deduplicated_rows(search_logs).select(F.inline(F.flatten(F.array_compact(F.array(own, group)))))
+    return brokers.where(F.col("brokerID").isNotNull()).groupBy("brokerID").agg(
+        F.sum("_own").alias("ownSearches"), F.sum("_group").alias("groupSearches")
     )
 
 
@@ -206,13 +206,16 @@ def inverted_price_ranges(clean: DataFrame) -> DataFrame:
 
 
 def duplicate_search_report(search_logs: DataFrame) -> DataFrame:
-    """Rows, distinct records (searchId), replays, distinct 21-field searches and near copies."""
-    fields = F.struct(*[F.col(c) for c in SEARCH_COLUMNS])
-    totals = search_logs.agg(
-        _count("rowsIn"),
-        F.count_distinct("searchId").alias("records"),
-        F.count_distinct(fields).alias("distinctSearches"),
-    )
+    """Rows, distinct records (searchId), replays, distinct 21-field searches and near copies.
+
+    The two distinct counts are separate aggregates: in one, every row would be
+    shuffled once per count with all its fields.
+    """
+    searches = search_logs.transform(select_fields).transform(distinct_rows).select(F.count(F.lit(1))).scalar()
+    per_record = search_logs.groupBy("searchId").agg(_count("_rows"))
+    totals = per_record.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rowsIn"), F.count("searchId").alias("records")
+    ).withColumn("distinctSearches", searches)
     return totals.select(
         "rowsIn", "records",
         (F.col("rowsIn") - F.col("records")).alias("replays"),
@@ -295,37 +298,39 @@ def area_rollup_counts(enriched: DataFrame, paths: DataFrame) -> DataFrame:
     )
 
 
-def load_quality_report(search_logs: DataFrame, enriched: DataFrame) -> DataFrame:
+def load_quality_report(search_logs: DataFrame, area_country: DataFrame, **join_options) -> DataFrame:
     """Row counts after each cleaning stage and of the enriched output.
 
-    The deduplicated rows are scanned once: every later stage is a
-    conditional count over them.
+    The log is read and deduplicated once. Each distinct row is spread over the
+    areas it would be enriched with, or over one row without an area, and the
+    first of these rows carries its counts. All counts are summed per area
+    before the areas are looked up.
     """
-    rows = search_logs.transform(select_fields).transform(distinct_rows)
+    rows = search_logs.groupBy(*SEARCH_COLUMNS).agg(_count("_copies"))
     not_null = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in SEARCH_COLUMNS])
     no_broker = not_null & F.col("brokerID").isNull()
     no_group = no_broker & (F.coalesce(F.array_size("brokerIDs"), F.lit(0)) == 0)
-    staged = rows.agg(
-        _count("distinct"),
-        F.count(F.when(not_null, 1)).alias("not_all_null"),
-        F.count(F.when(no_broker, 1)).alias("no_broker"),
-        F.count(F.when(no_group, 1)).alias("no_broker_group"),
+    spread = rows.select(
+        "_copies", not_null.alias("_notNull"), no_broker.alias("_noBroker"), no_group.alias("_noGroup"),
+        F.posexplode_outer(F.when(no_group, F.col("areaIDs"))).alias("_at", "areaID"),
     )
-    inputs = search_logs.agg(_count("input"))
-    out = enriched.agg(
-        _count("enriched"), F.count(F.when(F.col("country").isNull(), 1)).alias("enriched_no_country")
+    first = F.coalesce("_at", F.lit(0)) == 0
+    per_area = spread.groupBy("areaID").agg(
+        F.sum(F.when(first, F.col("_copies"))).alias("input"),
+        F.count_if(first).alias("distinct"),
+        F.count_if(first & F.col("_notNull")).alias("not_all_null"),
+        F.count_if(first & F.col("_noBroker")).alias("no_broker"),
+        F.count_if(first & F.col("_noGroup")).alias("no_broker_group"),
+        F.count("_at").alias("enriched"),
     )
-
-    def melt(df: DataFrame, names: list[str]) -> DataFrame:
-        stack = ", ".join(f"'{n}', `{n}`" for n in names)
-        return df.selectExpr(f"stack({len(names)}, {stack}) AS (stage, rows)")
-
-    return (
-        melt(inputs, ["input"])
-        .unionByName(melt(staged, ["distinct", "not_all_null", "no_broker", "no_broker_group"]))
-        .unionByName(melt(out, ["enriched", "enriched_no_country"]))
-        .select("stage", F.col("rows").cast("bigint"))
+    tagged = left_lookup_join(per_area, area_country, **join_options).withColumn(
+        "enriched_no_country", F.when(F.col("country").isNull(), F.col("enriched"))
     )
+    stages = [
+        "input", "distinct", "not_all_null", "no_broker", "no_broker_group", "enriched", "enriched_no_country",
+    ]
+    totals = tagged.agg(*[F.coalesce(F.sum(s), F.lit(0)).cast("bigint").alias(s) for s in stages])
+    return totals.unpivot([], stages, "stage", "rows")
 
 
 def broker_area_focus(search_logs: DataFrame, area_country: DataFrame, **join_options) -> DataFrame:
