@@ -197,6 +197,11 @@ def price_bounds_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_bounds_by_country(_enriched(spark, folder))
 
 
+def price_demand_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How many area searches a property would match at any price, per country, for sale and rent."""
+    return reports.price_demand_curve(_enriched(spark, folder))
+
+
 def price_percentiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of the upper price bound per country and type."""
     return reports.price_percentiles_by_country(_enriched(spark, folder))

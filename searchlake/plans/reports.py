@@ -62,6 +62,27 @@ def price_bounds_by_country(enriched: DataFrame) -> DataFrame:
     )
 
 
+def price_demand_curve(enriched: DataFrame) -> DataFrame:
+    """How many area searches a property matches at any price, per (country, sale/rent).
+
+    A row matches every whole price from its lower to its upper bound. ``searches``
+    holds from ``priceFrom`` up to the next one listed. Rows are first summed to
+    one change per price, so the running total is over distinct prices only.
+    """
+    changes = _exact_priced(enriched).where(F.col("priceLow") <= F.col("priceHigh")).select(
+        "country", "listingType",
+        F.inline(F.array(
+            F.struct(F.col("priceLow").alias("priceFrom"), F.lit(1).alias("_change")),
+            F.struct((F.col("priceHigh") + 1).alias("priceFrom"), F.lit(-1).alias("_change")),
+        )),
+    )
+    per_price = changes.groupBy("country", "listingType", "priceFrom").agg(F.sum("_change").alias("_change"))
+    up_to = Window.partitionBy("country", "listingType").orderBy("priceFrom").rowsBetween(Window.unboundedPreceding, 0)
+    return per_price.where(F.col("_change") != 0).select(
+        "country", "listingType", "priceFrom", F.sum("_change").over(up_to).alias("searches")
+    )
+
+
 def price_percentiles_by_country(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of priceHigh per (country, sale/rent).
 

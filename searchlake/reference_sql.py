@@ -225,6 +225,25 @@ DEVICE_MIX_BY_COUNTRY = _with(
   WHERE ac.country IS NOT NULL
 ) GROUP BY country, device""",
 )
+PRICE_DEMAND_CURVE = _with(
+    ENRICHED_CTES
+    + """,
+priced AS (
+  SELECT country, listingType, priceLow, priceHigh FROM enriched
+  WHERE country IS NOT NULL AND listingType IN ('sale', 'rent') AND priceLow <= priceHigh
+),
+points AS (
+  SELECT country, listingType, priceLow AS p FROM priced UNION SELECT country, listingType, priceHigh + 1 FROM priced
+),
+bounds AS (SELECT country, listingType, priceLow, priceHigh, count(*) AS n FROM priced GROUP BY ALL),
+matching AS (
+  SELECT p.country, p.listingType, p.p AS priceFrom,
+         coalesce(sum(n) FILTER (p.p BETWEEN priceLow AND priceHigh), 0)::BIGINT AS searches,
+         coalesce(sum(n) FILTER (p.p - 1 BETWEEN priceLow AND priceHigh), 0)::BIGINT AS below
+  FROM points p JOIN bounds b USING (country, listingType) GROUP BY ALL
+)""",
+    "SELECT country, listingType, priceFrom, searches FROM matching WHERE searches <> below",
+)
 INVERTED_PRICE_RANGES = _with(
     CLEAN_CTES, "SELECT listingType, count(*) AS rows FROM clean WHERE priceLow > priceHigh GROUP BY listingType"
 )
@@ -470,6 +489,7 @@ BY_QUERY: dict[str, str] = {
     "category_mix_by_country": CATEGORY_MIX_BY_COUNTRY,
     "rooms_demand_by_country": ROOMS_DEMAND_BY_COUNTRY,
     "device_mix_by_country": DEVICE_MIX_BY_COUNTRY,
+    "price_demand_curve": PRICE_DEMAND_CURVE,
     "inverted_price_ranges": INVERTED_PRICE_RANGES,
     "duplicate_search_report": DUPLICATE_SEARCH_REPORT,
     "top_users": TOP_USERS,
