@@ -142,14 +142,15 @@ class ByteBpe:
             if chosen:
                 self._word_ids.update(zip(chosen, self._merge([w.encode() for w in chosen], query)))
 
-    def _encode_stretches(self, stretches: list[str]) -> list[np.ndarray]:
+    def _encode_stretches(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
         cut = [self._words.findall(stretch) for stretch in stretches]
         words = set(chain.from_iterable(cut))
         if len(self._word_ids) > PIECES_KEPT:
             self._word_ids.clear()
         self._learn_words(sorted(words - self._word_ids.keys()))
-        ids, nothing = self._word_ids, np.zeros(0, np.int32)
-        return [ids[c[0]] if len(c) == 1 else np.concatenate([nothing, *(ids[w] for w in c)]) for c in cut]
+        found = [self._word_ids[word] for word in chain.from_iterable(cut)]
+        ends = np.cumsum([0, *map(len, found)])
+        return np.concatenate([np.zeros(0, np.int32), *found]), np.diff(ends[np.cumsum([0, *map(len, cut)])])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end and the offsets of each text in them; a null text has none."""

@@ -7,26 +7,30 @@ a corpus are repeats, for which encoding is one dictionary lookup.
 
 from __future__ import annotations
 
+import json
 import os
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
-from tokenizers import Tokenizer
+import regex
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 PIECES_KEPT = 600_000
+JOINED_PIECES = 256
 
 
 class PieceEncoder:
     """Encodes texts piece by piece and remembers the ids of pieces.
 
     ``split`` cuts a text into pieces that can be encoded on their own, ``encode_new``
-    returns the ids of pieces not met before. Past ``pieces_kept`` pieces, all are forgotten.
+    returns the ids of pieces not met before, end to end, and how many each piece has. Past ``pieces_kept`` pieces, all are forgotten.
     """
 
     def __init__(
-        self, split: Callable[[str], list[str]], encode_new: Callable[[list[str]], list[list[int]]], pieces_kept: int = PIECES_KEPT
+        self, split: Callable[[str], list[str]], encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], pieces_kept: int = PIECES_KEPT
     ) -> None:
         self._split = split
         self._encode_new = encode_new
@@ -41,18 +45,16 @@ class PieceEncoder:
         self._used = 0
 
     def _learn(self, unknown: list[str]) -> None:
-        encoded = self._encode_new(unknown)
+        ids, lengths = self._encode_new(unknown)
         first = len(self._places)
         self._places.update(zip(unknown, range(first, first + len(unknown))))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        total = int(lengths.sum())
         self._lengths = _grown(self._lengths, first + len(unknown))
         self._starts = _grown(self._starts, first + len(unknown))
-        self._ids = _grown(self._ids, self._used + total)
+        self._ids = _grown(self._ids, self._used + len(ids))
         self._lengths[first:first + len(unknown)] = lengths
         self._starts[first:first + len(unknown)] = self._used + np.cumsum(lengths) - lengths
-        self._ids[self._used:self._used + total] = np.fromiter((i for ids in encoded for i in ids), np.uint32, total)
-        self._used += total
+        self._ids[self._used:self._used + len(ids)] = ids
+        self._used += len(ids)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the ``len + 1`` offsets of the texts in them."""
@@ -82,18 +84,38 @@ def _grown(array: np.ndarray, size: int) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> PieceEncoder:
-    """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)`` does; all tasks of a Python worker share it."""
+    """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)`` does; all tasks of a Python worker share it.
+
+    Most of the tokenizer's time on a short word goes into preparing it. So texts are normalised
+    as a whole and new words are cut here, by the pattern of the vocabulary file, and many are merged
+    in one call. Tokens that end a piece carry a suffix, by which the ids are told apart again.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    with open(path, encoding="utf-8") as file:
+        parts = json.load(file)
+    pieces = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    suffix, vocabulary = parts["model"]["end_of_word_suffix"], parts["model"]["vocab"]
+    ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_piece[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    tokenizer.normalizer = normalizers.Sequence([])
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+    )
 
     def split(text: str) -> list[str]:
-        # The tokenizer itself deals with rarer white space inside a piece. It lower-cases letters one
-        # by one, as Python does but for the capital sigma.
-        text = text if "\u03a3" in text else text.lower()
+        # Letters are lower-cased one by one; Python would turn a last capital sigma into another letter.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
         return text.replace("\n", " ").split(" ")
 
-    def encode_new(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode_new(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        cut = [[word] if word.isalpha() else pieces.findall(word) for word in words]
+        flat = list(chain.from_iterable(cut))
+        joined = [" ".join(flat[i:i + JOINED_PIECES]) for i in range(0, len(flat), JOINED_PIECES)]
+        encoded = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in encoded)])
+        piece_ends = np.concatenate([[0], np.flatnonzero(ends_piece[ids]) + 1])
+        return ids, np.diff(piece_ends[np.cumsum([0, *map(len, cut)])])
 
     return PieceEncoder(split, encode_new)
