@@ -17,7 +17,7 @@ from searchlake.functions.columns import array_length as array_length_col
 from searchlake.functions.literals import python_literal_to_json as literal_to_json_col
 from searchlake.operators import cleaning, enrich, fill, hierarchy
 from searchlake.operators.joins import lookup_join
-from searchlake.plans import load, normalize, reports
+from searchlake.plans import behaviour, load, normalize, reports
 from searchlake.schemas import (
     AREA_LEVELS, BROKER_COLUMNS, CLEAN_SCHEMA, ENRICHED_COLUMNS, ENRICHED_SCHEMA, LIVING_AREA_DEFAULTS,
     PRICE_DEFAULTS,
@@ -418,3 +418,19 @@ def searches_by_region(spark: SparkSession, folder: str) -> DataFrame:
     resolved = hierarchy.resolve_hierarchy(tables.geography(spark, folder), with_levels=True)
     enriched = enrich.enrich_searches(_clean(spark, folder), resolved.select("geographyId", "country"))
     return reports.searches_by_region(enriched, resolved)
+
+
+def repeat_search_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """How price bounds and areas change between consecutive searches of one session, per country."""
+    return behaviour.repeat_search_sessions(tables.read_table(spark, folder, "session_searches"), _lookup(spark, folder))
+
+
+def related_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten areas most often searched together with each area, to suggest where else to look."""
+    return behaviour.related_areas(_clean(spark, folder))
+
+
+def municipality_survey_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Users' ratings per question of each municipality, and of each country as a whole."""
+    levels = hierarchy.resolve_hierarchy(tables.geography(spark, folder), with_levels=True)
+    return behaviour.municipality_survey_summary(tables.read_table(spark, folder, "survey_answers"), levels)

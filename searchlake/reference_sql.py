@@ -244,6 +244,51 @@ matching AS (
 )""",
     "SELECT country, listingType, priceFrom, searches FROM matching WHERE searches <> below",
 )
+REPEAT_SEARCH_SESSIONS = f"""
+WITH RECURSIVE {GEO_CTES},
+once AS (SELECT DISTINCT ON (searchId) * FROM session_searches),
+following AS (
+  SELECT *, lead(searchId) OVER s AS nextId, lead(listingType) OVER s AS nextType, lead(priceLow) OVER s AS nextLow,
+         lead(priceHigh) OVER s AS nextHigh, lead(areaIDs) OVER s AS nextAreas
+  FROM once WINDOW s AS (PARTITION BY sessionId ORDER BY searchedAt, searchId)
+),
+mentions AS (SELECT searchId, unnest(CASE WHEN len(areaIDs) > 0 THEN areaIDs ELSE [NULL] END) AS areaID FROM following),
+countries AS (
+  SELECT DISTINCT searchId, country FROM mentions LEFT JOIN area_country ON geographyId = areaID
+),
+changes AS (
+  SELECT searchId, listingType,
+         CASE WHEN listingType = nextType THEN nextLow - priceLow END AS low,
+         CASE WHEN listingType = nextType THEN nextHigh - priceHigh END AS high,
+         len(list_filter(coalesce(nextAreas, []), lambda a: a IS NOT NULL AND NOT coalesce(list_contains(areaIDs, a), false))) > 0 AS added,
+         len(list_filter(coalesce(areaIDs, []), lambda a: a IS NOT NULL AND NOT coalesce(list_contains(nextAreas, a), false))) > 0 AS dropped
+  FROM following WHERE nextId IS NOT NULL
+)
+SELECT country, listingType, count(*), count(*) FILTER (low > 0), count(*) FILTER (low < 0), count(*) FILTER (high > 0),
+       count(*) FILTER (high < 0), avg(low), avg(high), count(*) FILTER (added), count(*) FILTER (dropped)
+FROM changes JOIN countries USING (searchId) GROUP BY country, listingType
+"""
+RELATED_AREAS = _with(
+    CLEAN_CTES
+    + """,
+numbered AS (SELECT row_number() OVER () AS n, areaIDs FROM clean),
+named AS MATERIALIZED (SELECT DISTINCT n, areaID FROM (SELECT n, unnest(areaIDs) AS areaID FROM numbered) WHERE areaID IS NOT NULL),
+totals AS (SELECT areaID, count(*) AS total FROM named GROUP BY areaID),
+together AS (
+  SELECT a.areaID, b.areaID AS relatedID, count(*) AS searches
+  FROM named a JOIN named b ON a.n = b.n AND a.areaID <> b.areaID GROUP BY ALL
+),
+ranked AS (
+  SELECT t.areaID, relatedID, searches, searches / (x.total + y.total - searches) AS overlap,
+         row_number() OVER (PARTITION BY t.areaID ORDER BY searches / (x.total + y.total - searches) DESC, relatedID) AS rank
+  FROM together t JOIN totals x ON x.areaID = t.areaID JOIN totals y ON y.areaID = relatedID
+)""",
+    "SELECT areaID, rank::INTEGER, relatedID, searches, overlap FROM ranked WHERE rank <= 10",
+)
+ERASE_USER_SEARCHES = (
+    "WITH remaining AS (SELECT * FROM search_logs WHERE userId IS NULL OR userId % 20 <> 0),"
+    + clean_ctes("remaining") + " SELECT * FROM clean"
+)
 INVERTED_PRICE_RANGES = _with(
     CLEAN_CTES, "SELECT listingType, count(*) AS rows FROM clean WHERE priceLow > priceHigh GROUP BY listingType"
 )
@@ -490,6 +535,9 @@ BY_QUERY: dict[str, str] = {
     "rooms_demand_by_country": ROOMS_DEMAND_BY_COUNTRY,
     "device_mix_by_country": DEVICE_MIX_BY_COUNTRY,
     "price_demand_curve": PRICE_DEMAND_CURVE,
+    "repeat_search_sessions": REPEAT_SEARCH_SESSIONS,
+    "related_areas": RELATED_AREAS,
+    "erase_user_searches": ERASE_USER_SEARCHES,
     "inverted_price_ranges": INVERTED_PRICE_RANGES,
     "duplicate_search_report": DUPLICATE_SEARCH_REPORT,
     "top_users": TOP_USERS,
