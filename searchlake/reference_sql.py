@@ -285,10 +285,6 @@ ranked AS (
 )""",
     "SELECT areaID, rank::INTEGER, relatedID, searches, overlap FROM ranked WHERE rank <= 10",
 )
-ERASE_USER_SEARCHES = (
-    "WITH remaining AS (SELECT * FROM search_logs WHERE userId IS NULL OR userId % 20 <> 0),"
-    + clean_ctes("remaining") + " SELECT * FROM clean"
-)
 INVERTED_PRICE_RANGES = _with(
     CLEAN_CTES, "SELECT listingType, count(*) AS rows FROM clean WHERE priceLow > priceHigh GROUP BY listingType"
 )
@@ -537,7 +533,6 @@ BY_QUERY: dict[str, str] = {
     "price_demand_curve": PRICE_DEMAND_CURVE,
     "repeat_search_sessions": REPEAT_SEARCH_SESSIONS,
     "related_areas": RELATED_AREAS,
-    "erase_user_searches": ERASE_USER_SEARCHES,
     "inverted_price_ranges": INVERTED_PRICE_RANGES,
     "duplicate_search_report": DUPLICATE_SEARCH_REPORT,
     "top_users": TOP_USERS,
