@@ -11,6 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from searchlake.llm import byte_bpe, packing, quotations, sharding, training_order
+from searchlake.llm.tokens import word_encoder
 
 
 def test_byte_bpe_equals_the_library_and_decodes(docs, tokenizers):
@@ -23,6 +24,20 @@ def test_byte_bpe_equals_the_library_and_decodes(docs, tokenizers):
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+def test_words_encoded_together_equal_whole_texts(tokenizers):
+    """Made-up texts with letters that change under normalisation, marker names and rare white space."""
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    texts = [
+        "don't <|endoftext|> a</w> b</w>c", "\u0391\u03a3 \u03a3", "J\u030c T\u0308 \u0130stanbul e\u0301",
+        "a\x1cb\x85c\u2009d\u3000e", None, "", " ", "x" * 100_000, "12,5 %  ok\r\n",
+    ]
+    ids, offsets = word_encoder(path).encode(texts)
+    for text, low, high in zip(texts, offsets, offsets[1:]):
+        assert ids[low:high].tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
 def test_packed_pieces_hold_every_id_once(docs, no_docs, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
