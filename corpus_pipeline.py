@@ -27,8 +27,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and all without an id."""
-    copies = ngram_join.similar_documents(docs).where("doc_id != component_id").select("doc_id")
+    """Keep the document with the smallest id of each group of near copies, and all without an id.
+
+    Near copies share at least 80 % of their five-word sequences.
+    """
+    copies = ngram_join.similar_documents(docs, percent=80, size=5).where("doc_id != component_id").select("doc_id")
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+import corpus_pipeline
 from searchlake.llm import lattice, ngram_join
 from searchlake.llm.components import connected_components
 from tests.llm.test_filters import WORD
@@ -38,6 +39,14 @@ def test_similar_documents_equal_all_pairs(docs, no_docs):
     assert ngram_join.similar_documents(no_docs).count() == 0
 
 
+def test_pipeline_drops_copies_that_share_four_fifths_of_their_passages(spark):
+    words = [f"w{i}" for i in range(55)]
+    texts = [words, words[:30] + ["other"] + words[31:], words[:20] + ["new"] + words[21:40] + ["newer"] + words[41:]]
+    near = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    # Of 51 five-word sequences, one changed word leaves 46 of 56 in common; two more changes leave fewer than 80 %.
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, near, "").collect()) == [0, 2]
+
+
 def test_near_vectors_equal_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((60, 16))
