@@ -140,7 +140,7 @@ def signatures(docs: DataFrame, percent: int = SIMILARITY_PERCENT, size: int = N
 def _pairs_of_lists(percent: int):
     """Pair the groups of each posting list; rows arrive sorted by n-gram."""
 
-    def pairs(table: pa.Table):
+    def pairs(table: pa.Table, first_is_long: bool):
         group, size, radius = (table[c].to_numpy() for c in ("group_id", "n_shingles", "radius"))
         ngram = table["ngram"].to_numpy()
         starts = np.flatnonzero(np.concatenate([[True], ngram[1:] != ngram[:-1]]))
@@ -154,7 +154,7 @@ def _pairs_of_lists(percent: int):
             if high - low < 2:
                 continue
             n, own = size[low:high], words_[bounds[low]:bounds[high]].reshape(high - low, -1)
-            if high - low > LIST_LIMIT:
+            if high - low > LIST_LIMIT or first_is_long and low == 0:
                 a, b = np.arange(1, high - low), np.zeros(high - low - 1, np.int64)
             elif high - low == 2:
                 near = _may_link(own[:1], own[1], n[:1], n[1], radius[low:low + 1] + radius[low + 1], percent)
@@ -168,22 +168,23 @@ def _pairs_of_lists(percent: int):
         return pa.record_batch({"a": np.concatenate(left or none), "b": np.concatenate(right or none)})
 
     def run(batches):
-        held = None
+        held, long = None, False
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = pa.concat_tables([held, table]) if held is not None else table
             ngram = table["ngram"].to_numpy()
             cut = int(np.searchsorted(ngram, ngram[-1])) if len(ngram) else 0
             if cut == 0 and len(ngram) > LIST_LIMIT:
-                # One list fills all that is held: link it as a whole and carry on with its first entry.
-                yield pairs(table)
-                held = table.slice(0, 1)
+                # One list fills all that is held: link it as a whole, and what follows of it to its first entry.
+                yield pairs(table, long)
+                held, long = table.slice(0, 1), True
                 continue
             if cut:
-                yield pairs(table.slice(0, cut))
+                yield pairs(table.slice(0, cut), long)
+                long = False
             held = table.slice(cut)
         if held is not None and len(held):
-            yield pairs(held)
+            yield pairs(held, long)
 
     return run
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 import corpus_pipeline
 from searchlake.llm import lattice, ngram_join
@@ -39,6 +40,21 @@ def test_similar_documents_equal_all_pairs(docs, no_docs):
     assert ngram_join.similar_documents(no_docs).count() == 0
 
 
+def test_long_lists_are_linked_to_their_end(monkeypatch):
+    """Sketches that are all far apart: only the list's length links its entries."""
+    monkeypatch.setattr(ngram_join, "LIST_LIMIT", 4)
+    ngrams = [1] * 8 + [2] * 3
+    sketches = np.random.default_rng(1).integers(0, 1 << 62, (len(ngrams), 2)).tolist()
+    entries = pa.table({
+        "ngram": ngrams, "group_id": range(len(ngrams)), "n_shingles": [100] * len(ngrams), "radius": [0] * len(ngrams),
+        "sketch": pa.array(sketches, pa.list_(pa.int64())),
+    })
+    for rows in (1, 2, 3, 5, 7, 11):
+        found = pa.Table.from_batches(ngram_join._pairs_of_lists(90)(entries.to_batches(max_chunksize=rows)))
+        name = smallest_reachable(range(len(ngrams)), list(zip(found["a"].to_pylist(), found["b"].to_pylist())))
+        assert list(name.values()) == [0] * 8 + [8, 9, 10], rows
+
+
 def test_pipeline_drops_copies_that_share_four_fifths_of_their_passages(spark):
     words = [f"w{i}" for i in range(55)]
     texts = [words, words[:30] + ["other"] + words[31:], words[:20] + ["new"] + words[21:40] + ["newer"] + words[41:]]
