@@ -7,6 +7,7 @@ run can go on with the last stored result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlake.llm import ngram_join, packing, quality_classifier, quality_rules
 from searchlake.llm.components import stored
@@ -27,12 +28,21 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and all without an id.
+    """Keep the document with the smallest id of each group of near copies, one without an id only if none has one.
 
-    Near copies share at least 80 % of their five-word sequences.
+    Near copies share at least 80 % of their five-word sequences. Texts without words are
+    copies only if their ids are equal too, or missing. Rows are told apart by a number of
+    their own, since ids can be missing or repeated.
     """
-    copies = ngram_join.similar_documents(docs, percent=80, size=5).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    similar = ngram_join.similar_documents(rows.select(F.col("row_number").alias("doc_id"), "text"), percent=80, size=5)
+    similar = similar.withColumnRenamed("doc_id", "row_number")
+    named = rows.select("row_number", "doc_id", F.xxhash64("text").alias("text_hash")).join(similar, "row_number")
+    wordless = F.col("n_shingles") == 0
+    first = named.groupBy(
+        F.when(~wordless, F.col("component_id")), F.when(wordless, F.struct("doc_id", "text_hash"))
+    ).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"].alias("row_number"))
+    return rows.join(first.select("row_number").hint("shuffle_hash"), "row_number", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

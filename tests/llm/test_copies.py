@@ -63,6 +63,17 @@ def test_pipeline_drops_copies_that_share_four_fifths_of_their_passages(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, near, "").collect()) == [0, 2]
 
 
+def test_pipeline_keeps_one_row_of_copies_with_missing_or_repeated_ids(spark):
+    rows = [
+        (1, "one text of six words here"), (1, "one text of six words here"), (1, "another text under an id in use"),
+        (None, "one text of six words here"), (None, "a text that never has an id"), (None, "a text that never has an id"),
+        (7, ""), (7, ""), (8, ""), (None, None), (None, None),
+    ]
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, copies, "").collect()]
+    assert sorted(kept, key=str) == sorted(set(rows) - {rows[3]}, key=str)
+
+
 def test_near_vectors_equal_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.standard_normal((60, 16))
