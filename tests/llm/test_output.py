@@ -93,3 +93,22 @@ def test_replies_follow_what_they_quote(spark):
         1: (1, 1, None, "Shall we meet?\nOn Friday?"), 2: (1, 2, 1, "Yes.\n"), 3: (1, 3, 2, "Where?\n"),
         4: (4, 1, None, "Something else"), 5: (5, 1, None, ""), 6: (6, 1, None, ""), None: (None, None, None, "lost"),
     }
+
+
+def test_repeated_passages_belong_to_the_latest_earlier_message(spark):
+    """Made-up mails."""
+    mails = [
+        (1, "Lunch?\nAt noon?"), (2, "Thanks!\n\n> Lunch?\n> At noon?"), (3, "Welcome.\n\n> Thanks!\n>\n> Bob wrote:\n> > Lunch?\n> > At noon?"),
+        (11, "Report attached.\nThanks!"), (12, "Thanks!\n\n> Report attached.\n> Thanks!"), (13, "Bye.\n> Thanks!"),
+        (21, "Lunch?\nAt noon?"), (22, "No.\n> Lunch?\n> At noon?"), (23, "Why?\n> At noon?"), (24, "Thanks!"),
+    ]
+    table = spark.createDataFrame(mails, "message_id long, text string")
+    found = {r.message_id: r.reply_to for r in quotations.link_quotations(table).collect()}
+    assert found == {1: None, 2: 1, 3: 2, 11: None, 12: 11, 13: 12, 21: None, 22: 21, 23: 21, 24: None}
+
+
+def test_a_common_line_spread_over_tasks_keeps_its_latest_writer(spark):
+    """Made-up mails that all say and quote the same."""
+    mails = spark.range(3000).selectExpr("id AS message_id", "IF(id % 3 = 0, 'Thanks!', '> Thanks!') AS text")
+    found = quotations.link_quotations(mails).collect()
+    assert {r.message_id: r.reply_to for r in found} == {i: i - i % 3 if i % 3 else None for i in range(3000)}
