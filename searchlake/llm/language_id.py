@@ -1,6 +1,7 @@
 """Language identification with Bloom filters that answer for all languages at once.
 
-Every slot of the filter is a bit mask with one bit a language. A byte n-gram
+Every slot of the filter is a bit mask with one bit a language, in as many
+64-bit words as the languages need. A byte n-gram
 is looked up in a few slots whose masks are combined with AND: what is left
 names all languages that contain it. A text is given to the language that
 contains most of its n-grams, after taking off the share that the filter
@@ -52,7 +53,7 @@ def byte_grams(data: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class LanguageFilter:
-    """Bit-sliced Bloom filter over the n-grams of up to 64 languages.
+    """Bit-sliced Bloom filter over the n-grams of any number of languages, with one row of ``slots`` for each 64.
 
     ``common`` is the most frequent language, which decides texts without any known n-gram.
     """
@@ -65,9 +66,7 @@ class LanguageFilter:
     chance: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        if len(self.languages) > 64:
-            raise ValueError(f"one filter holds at most 64 languages, not {len(self.languages)}")
-        self.slots = np.zeros(1 << self.address_bits, np.uint64)
+        self.slots = np.zeros((-(-len(self.languages) // 64), 1 << self.address_bits), np.uint64)
         self.chance = np.zeros(len(self.languages))
 
     def _addresses(self, grams: np.ndarray):
@@ -76,27 +75,29 @@ class LanguageFilter:
 
     def add(self, language: str, grams: np.ndarray) -> None:
         index = self.languages.index(language)
+        slots, bit = self.slots[index // 64], np.uint64(index % 64)
         for at in self._addresses(grams):
-            self.slots[at] |= np.uint64(1 << index)
-        filled = np.count_nonzero(self.slots >> np.uint64(index) & np.uint64(1)) / len(self.slots)
+            slots[at] |= np.uint64(1) << bit
+        filled = np.count_nonzero(slots >> bit & np.uint64(1)) / len(slots)
         self.chance[index] = filled ** len(_HASHES)
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the mask of the languages that contain it."""
-        found = np.full(len(grams), np.iinfo(np.uint64).max, np.uint64)
+        """For each n-gram, the mask of the languages that contain it, with one row for each 64 languages."""
+        found = np.full((len(self.slots), len(grams)), np.iinfo(np.uint64).max, np.uint64)
         for at in self._addresses(grams):
-            found &= self.slots[at]
+            for masks, slots in zip(found, self.slots):
+                masks &= slots[at]
         return found
 
     def rates(self, block: Block) -> np.ndarray:
         """Share of each text's n-grams that each language contains, less what chance adds."""
         masks = self.containing(byte_grams(block.data, self.gram_size))
         ends = np.maximum(block.ends - self.gram_size + 1, block.starts)
-        starts = np.minimum(block.starts, len(masks))
-        ends = np.minimum(ends, len(masks))
+        starts = np.minimum(block.starts, masks.shape[1])
+        ends = np.minimum(ends, masks.shape[1])
         total = np.maximum(ends - starts, 1)
         hits = np.stack([
-            sums((masks >> np.uint64(i) & np.uint64(1)).astype(np.uint8), starts, ends)
+            sums((masks[i // 64] >> np.uint64(i % 64) & np.uint64(1)).astype(np.uint8), starts, ends)
             for i in range(len(self.languages))
         ], axis=1) / total[:, None]
         return np.clip((hits - self.chance) / (1 - self.chance), 0, 1)

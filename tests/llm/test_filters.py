@@ -31,6 +31,14 @@ def test_held_out_languages_are_recognised(docs):
     assert {i for i, r in found.items() if r.lang_pred == "und"} == {1008, 1009, 1010, 1011, 1015}
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    """Made-up languages of one word each."""
+    rows = [(i * 130 + n, f"{chr(97 + n % 26) * 3}{chr(97 + n // 26) * 3}ish " * 5, f"l{n:03}") for n in range(130) for i in range(8)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language_id.identify(texts, language_id.fit(texts)).collect()
+    assert len(found) == len(rows) and all(r.lang_pred == r.lang for r in found)
+
+
 def test_without_labels_no_language_is_guessed(docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in language_id.document_languages(unlabelled).collect()} == {"und"}
