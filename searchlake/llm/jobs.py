@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlake.llm import byte_bpe, language_id, lattice, ngram_join, packing, quality_classifier, quality_rules, sharding, training_order
+from searchlake.llm import byte_bpe, language_id, lattice, line_dedup, ngram_join, packing, quality_classifier, quality_rules, sharding, training_order
 from searchlake.session import new_work_dir
 from searchlake.tables import read_table
 
@@ -65,3 +65,8 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token sequences in a random training order and list them by slot."""
     docs = read_table(spark, folder, "documents")
     return training_order.write_training_order(docs, vocabulary("word_bpe_49k.json"), new_work_dir(spark, "training-order"))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that at least ten of them share."""
+    return line_dedup.common_line_report(read_table(spark, folder, "documents"))

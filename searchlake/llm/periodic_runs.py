@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlake.llm.text_arrays import Block, mix, segment_hashes, with_measures, words
+from searchlake.llm.text_arrays import Block, joined_segments, mix, segment_hashes, with_measures, words
 
 SHORTEST_RUN = 24
 FEWEST_PERIODS = 3
@@ -194,24 +194,10 @@ def _measure(block: Block) -> dict:
     np.add.at(change, first + period, 1)
     np.add.at(change, first + length, -1)
     kept = np.cumsum(change[:-1]) == 0
-    starts, ends, rows = starts[kept], ends[kept], rows[kept]
-
-    # Keep the bytes of these words, and one byte of white space between two of the same text.
-    joined = ends[:-1][rows[1:] == rows[:-1]]
-    data = block.data.copy()
-    data[joined] = 0x20
-    change = np.zeros(len(data) + 1, np.int8)
-    change[starts] += 1
-    change[ends] -= 1
-    inside = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
-    inside[joined] = True
-    sizes = block.count(inside)
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    text = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
-
+    text = joined_segments(block, starts[kept], ends[kept], rows[kept], " ")
     runs = pa.StructArray.from_arrays([pa.array(a) for a in (start, length, period)], ["start", "length", "period"])
     number = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(counts)))]).astype(np.int32)
-    return {"runs": pa.ListArray.from_arrays(pa.array(number), runs), "collapsed": text.cast(pa.string())}
+    return {"runs": pa.ListArray.from_arrays(pa.array(number), runs), "collapsed": text}
 
 
 def with_runs(docs: DataFrame) -> DataFrame:

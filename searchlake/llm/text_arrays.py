@@ -119,6 +119,20 @@ def words(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return segments(~IS_SPACE[block.data], block)
 
 
+def joined_segments(block: Block, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, separator: str) -> pa.Array:
+    """The given segments of each text, joined by a ``separator`` of one byte; at least one byte must lie between two."""
+    between = ends[:-1][rows[1:] == rows[:-1]]
+    data = block.data.copy()
+    data[between] = ord(separator)
+    change = np.zeros(len(data) + 1, np.int8)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    inside = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
+    inside[between] = True
+    offsets = np.concatenate([[0], np.cumsum(block.count(inside))])
+    return pa.LargeStringArray.from_buffers(len(block.starts), pa.py_buffer(offsets), pa.py_buffer(data[inside])).cast(pa.string())
+
+
 def shingles(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every ``size`` consecutive words of one text, and the position of its first word."""
     count = len(hashes) - size + 1
