@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlake.llm import byte_bpe, language_id, lattice, line_dedup, ngram_join, packing, quality_classifier, quality_rules, sharding, training_order
+from searchlake.llm import alignment, byte_bpe, language_id, lattice, line_dedup, ngram_join, packing, quality_classifier, quality_rules, sharding, training_order
 from searchlake.session import new_work_dir
 from searchlake.tables import read_table
 
@@ -70,3 +70,9 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that at least ten of them share."""
     return line_dedup.common_line_report(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every document."""
+    docs = read_table(spark, folder, "documents")
+    return alignment.alignment_report(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
