@@ -16,7 +16,6 @@ are cut there, and a task aligns each distinct word once.
 from __future__ import annotations
 
 import json
-import math
 import os
 import re
 from functools import lru_cache
@@ -33,10 +32,8 @@ from tokenizers import Tokenizer
 from searchlake.llm.components import stored
 from searchlake.llm.text_arrays import blocks
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 250_000
 WORDS_JOINED = 2048
-# Pairs of ids whose counts are sent to the tasks at once.
-PAIRS_SENT = 4_000_000
 SPACE_SIGN = "▁"
 
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
@@ -218,60 +215,25 @@ def with_alignment(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> D
     return kept.mapInArrow(run, StructType(kept.schema.fields + added.fields))
 
 
-def _rows_of(links: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All links, and the row of each."""
-    bounds = links.offsets.to_numpy()
-    return links.values.to_numpy()[bounds[0]:bounds[-1]], np.repeat(np.arange(len(links)), np.diff(bounds))
-
-
 def pair_documents(aligned: DataFrame) -> DataFrame:
-    """(pair, documents): how many rows hold each pair of linked ids, and whether that is the most for its first id (``best``)."""
-
-    def count(batches):
-        for batch in batches:
-            links, rows = _rows_of(batch.column("links"))
-            pairs, number = np.unique(links, return_inverse=True)
-            seen = np.unique(number * np.int64(batch.num_rows) + rows) // max(batch.num_rows, 1)
-            yield pa.record_batch({"pair": pairs, "documents": np.bincount(seen, minlength=len(pairs))})
-
-    counted = aligned.select("links").mapInArrow(count, "pair long, documents long").groupBy("pair").agg(F.sum("documents").alias("documents"))
+    """How many rows hold each pair of linked ids (``documents``), and whether that is the most for its first id (``best``)."""
+    counted = aligned.select(F.explode(F.array_distinct("links")).alias("pair")).groupBy("pair").agg(F.count("*").alias("documents"))
     same_first = Window.partitionBy(F.shiftright("pair", 32))
     return counted.withColumn("best", F.col("documents") == F.max("documents").over(same_first))
 
 
-def with_pair_counts(aligned: DataFrame, pairs: DataFrame, pairs_sent: int = PAIRS_SENT) -> DataFrame:
+def with_pair_counts(aligned: DataFrame) -> DataFrame:
     """Add ``n_best``, the links whose pair is the commonest of its first id, and ``count_sum``, the sum of all links' counts.
 
-    There are as many pairs as the two vocabularies allow, however many documents. They are sent
-    to the tasks in parts of ``pairs_sent``, with one pass over ``aligned`` for each part.
+    The vocabularies bound the number of pairs, however many documents there are. Spark sends the
+    counts to all tasks only if they are small; each row's links are added up before they are shuffled.
     """
-    scored = aligned.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
-    parts = math.ceil(pairs.count() / pairs_sent)
-    for part in range(parts):
-        table = pairs.where(F.pmod(F.xxhash64("pair"), F.lit(parts)) == part).orderBy("pair").toArrow()
-        scored = _with_counts_of(scored, table)
-        if part < parts - 1:
-            scored = stored(scored, "pairs-counted")
-    return scored
-
-
-def _with_counts_of(scored: DataFrame, table: pa.Table) -> DataFrame:
-    shared = scored.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "documents", "best")))
-
-    def run(batches):
-        pairs, documents, best = shared.value
-        for batch in batches:
-            columns = dict(zip(batch.schema.names, batch.columns))
-            links, rows = _rows_of(columns["links"])
-            place = np.minimum(np.searchsorted(pairs, links), len(pairs) - 1)
-            here = pairs[place] == links
-            for name, values in (("n_best", best), ("count_sum", documents)):
-                # Sums of whole numbers below 2**53 are exact in floating point.
-                own = np.bincount(rows, weights=values[place] * here, minlength=batch.num_rows).astype(np.int64)
-                columns[name] = pa.array(columns[name].to_numpy() + own)
-            yield pa.record_batch(columns)
-
-    return scored.mapInArrow(run, scored.schema)
+    rows = stored(aligned.withColumn("row_number", F.monotonically_increasing_id()), "aligned-tokens")
+    pairs = stored(pair_documents(rows), "linked-pairs")
+    sums = rows.select("row_number", F.explode("links").alias("pair")).join(pairs, "pair").groupBy("row_number").agg(
+        F.count_if("best").alias("n_best"), F.sum("documents").alias("count_sum")
+    )
+    return rows.drop("links").join(sums, "row_number", "left").drop("row_number").fillna(0, ["n_best", "count_sum"])
 
 
 def alignment_report(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
@@ -279,8 +241,6 @@ def alignment_report(docs: DataFrame, byte_vocabulary: str, piece_model: str) ->
     aligned = with_alignment(docs.select("doc_id", "text"), byte_vocabulary, piece_model).withColumn(
         "groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     )
-    aligned = stored(aligned.drop("text", "groups"), "aligned-tokens")
-    pairs = stored(pair_documents(aligned), "linked-pairs")
-    return with_pair_counts(aligned, pairs).select(
+    return with_pair_counts(aligned.drop("text", "groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

@@ -58,7 +58,7 @@ def aligned(text, byte_level, alphabet, pieces):
     return ";".join(groups), links
 
 
-def test_report_equals_whole_texts_and_all_pairs(spark, files, texts, monkeypatch):
+def test_report_equals_whole_texts_and_all_pairs(spark, files, texts):
     byte_level, pieces = Tokenizer.from_file(files[0]), sentencepiece.SentencePieceProcessor(model_file=files[1])
     byte_level.encode_special_tokens = True
     # Which character stands for which byte, from the library's own decoder.
@@ -84,12 +84,6 @@ def test_report_equals_whole_texts_and_all_pairs(spark, files, texts, monkeypatc
     assert Counter(map(tuple, alignment.alignment_report(table, *files).collect())) == rows
     assert sum(bool(groups) for groups, _ in want) > 130
 
-    # Counts sent in several parts give the same sums.
-    whole = alignment.with_alignment(table, *files)
-    parts = alignment.with_pair_counts(whole, alignment.pair_documents(whole), pairs_sent=700)
-    assert Counter((r.doc_id, r.n_best, r.count_sum) for r in parts.collect()) == Counter(
-        {(row[0], row[5], row[6]): 0 for row in rows}) + Counter((row[0], row[5], row[6]) for row in rows.elements())
-
 
 def _byte(character):
     """The byte that a printable character of the byte-level alphabet stands for."""
