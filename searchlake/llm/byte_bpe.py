@@ -53,8 +53,13 @@ WITH RECURSIVE tokens(word, position, id, round) AS (
 )
 """ + _LAST_STATE
 LONG_WORD = 255
+# Bytes and ids that go into one query, and rows that a query over long words may keep of all its rounds.
+MERGED_BYTES = 500_000
+DECODED_IDS = 500_000
+ROUND_ROWS = 2_000_000
 
 # For longer words: all pairs of lowest rank merge in one round; of overlapping ones, every other, from the left.
+# The query stops after some rounds and goes on from its own result, so that it never holds more than these.
 LONG_MERGE_QUERY = """
 WITH RECURSIVE tokens(word, position, id, round) AS (
     SELECT word, position, id, 0 FROM letters
@@ -69,7 +74,7 @@ WITH RECURSIVE tokens(word, position, id, round) AS (
                 SELECT t.*, m.merged, min(m.merged) OVER (PARTITION BY word) AS lowest
                 FROM (
                     SELECT *, lead(id) OVER by_place AS next_id, row_number() OVER by_place AS place
-                    FROM tokens WINDOW by_place AS (PARTITION BY word ORDER BY position)
+                    FROM tokens WHERE round < (SELECT last FROM rounds) WINDOW by_place AS (PARTITION BY word ORDER BY position)
                 ) t LEFT JOIN merge_table m ON m.first_id = t.id AND m.second_id = t.next_id
             )
             WHERE lowest IS NOT NULL
@@ -97,6 +102,9 @@ class ByteBpe:
     def __init__(self, path: str) -> None:
         ranks = read_ranks(path)
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self._neighbours = np.zeros((256, 256), bool)
+        for token in ranks:
+            self._neighbours[[*token[:-1]], [*token[1:]]] = True
         self._database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         merges = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -123,24 +131,44 @@ class ByteBpe:
 
     def _merge(self, words: list[bytes], query: str) -> list[np.ndarray]:
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        position = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        letters = {
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), sizes),
-            "position": position.astype(np.int32),
-            "id": self._byte_ids[np.frombuffer(b"".join(words), np.uint8)],
-        }
-        found = self._query(query, "letters", letters)
-        counts = np.bincount(found["word"].to_numpy(), minlength=len(words))
-        return np.split(found["id"].to_numpy(), np.cumsum(counts)[:-1])
+        word = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+        ids = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        while True:
+            counts = np.bincount(word, minlength=len(words))
+            position = np.arange(len(ids)) - np.repeat(np.cumsum(counts) - counts, counts)
+            if query is LONG_MERGE_QUERY:
+                self._database.execute("CREATE OR REPLACE TABLE rounds AS SELECT ?::INTEGER AS last", [max(1, ROUND_ROWS // len(ids))])
+            found = self._query(query, "letters", {"word": word, "position": position.astype(np.int32), "id": ids})
+            merged = len(found) < len(ids)
+            word, ids = found["word"].to_numpy(), found["id"].to_numpy()
+            if query is MERGE_QUERY or not merged:
+                return np.split(ids, np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
 
     def _learn_words(self, words: list[str]) -> None:
-        """Encode words that the split pattern has cut."""
-        for query, chosen in (
-            (MERGE_QUERY, [w for w in words if len(w.encode()) <= LONG_WORD]),
-            (LONG_MERGE_QUERY, [w for w in words if len(w.encode()) > LONG_WORD]),
-        ):
-            if chosen:
-                self._word_ids.update(zip(chosen, self._merge([w.encode() for w in chosen], query)))
+        """Encode words that the split pattern has cut, so many at once that a query's rows fit into memory.
+
+        Long words are cut between two bytes that no token holds side by side, since no merge can join these.
+        """
+        encoded = [word.encode() for word in words]
+        short = [word for word in encoded if len(word) <= LONG_WORD]
+        ids = dict(zip(short, self._merge_in_parts(short, MERGE_QUERY)))
+        long = [word for word in encoded if len(word) > LONG_WORD]
+        cut = [self._cut(word) for word in long]
+        pieces = list(dict.fromkeys(chain.from_iterable(cut)))
+        small, large = ([p for p in pieces if (len(p) > LONG_WORD) is big] for big in (False, True))
+        parts = dict(zip([*small, *large], self._merge_in_parts(small, MERGE_QUERY) + self._merge_in_parts(large, LONG_MERGE_QUERY)))
+        ids.update((word, np.concatenate([parts[piece] for piece in own])) for word, own in zip(long, cut))
+        self._word_ids.update(zip(words, map(ids.__getitem__, encoded)))
+
+    def _merge_in_parts(self, words: list[bytes], query: str) -> list[np.ndarray]:
+        number = np.cumsum([len(word) for word in words]) // MERGED_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(words)]
+        return [*chain.from_iterable(self._merge(words[low:high], query) for low, high in zip(cuts, cuts[1:]) if high > low)]
+
+    def _cut(self, word: bytes) -> list[bytes]:
+        letters = np.frombuffer(word, np.uint8)
+        cuts = [0, *(np.flatnonzero(~self._neighbours[letters[:-1], letters[1:]]) + 1).tolist(), len(word)]
+        return [word[low:high] for low, high in zip(cuts, cuts[1:])]
 
     def _encode_stretches(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
         cut = [self._words.findall(stretch) for stretch in stretches]
@@ -158,13 +186,18 @@ class ByteBpe:
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """The bytes of each run of ids."""
-        sizes = np.diff(offsets)
-        rows = {"text": np.repeat(np.arange(len(sizes)), sizes), "position": np.arange(len(ids)), "id": ids.astype(np.int32)}
-        found = self._query(DECODE_QUERY, "ids", rows)
-        result = [b""] * len(sizes)
-        for text, characters in zip(found["text"].to_pylist(), found["characters"].to_pylist()):
-            result[text] = characters.encode("latin-1")
-        return result
+        # Long texts are decoded in pieces, and few enough pieces at once.
+        cuts = np.union1d(offsets, np.arange(0, len(ids), DECODED_IDS))
+        characters = []
+        for first in range(0, len(ids), DECODED_IDS):
+            own = cuts[(cuts >= first) & (cuts <= first + DECODED_IDS)]
+            sizes = np.diff(np.append(own, len(ids)) if own[-1] < first + DECODED_IDS else own)
+            part = ids[first:first + DECODED_IDS].astype(np.int32)
+            rows = {"text": np.repeat(np.arange(len(sizes)), sizes), "position": np.arange(len(part)), "id": part}
+            found = self._query(DECODE_QUERY + " ORDER BY text", "ids", rows)
+            characters += [text.encode("latin-1") for text in found["characters"].to_pylist()]
+        places = np.searchsorted(cuts, offsets)
+        return [b"".join(characters[low:high]) for low, high in zip(places, places[1:])]
 
 
 @lru_cache(maxsize=1)
