@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from searchlake.llm.components import stored, tree_roots
 
-# "On Monday, Ann wrote:" just above a quotation belongs to the quotation, also where both are quoted.
-ATTRIBUTION = r"(?m)^((?:[ \t]*>)*)[^>\n]*:[ \t]*\n(?=\1[ \t]*>)"
+# "On Monday, Ann wrote:" just above a quotation belongs to the quotation, also where both are quoted. Other
+# lines that end in a colon are the author's own. An attribution ends in one of these verbs, or has one and a date or address.
+WROTE = "wrote|writes|said|schrieb|a \u00e9crit|escribi\u00f3|ha scritto|scrisse|escreveu"
+ATTRIBUTION = rf"(?m)^((?:[ \t]*>)*)(?:[^>\n]*\b(?:{WROTE})|(?=[^\n]*[\d@])[^\n]*\b(?:{WROTE})\b[^\n]*)[ \t]*:[ \t]*\n(?=\1[ \t]*>)"
 
 
 def quote_levels(text: Column) -> Column:

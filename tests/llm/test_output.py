@@ -24,6 +24,26 @@ def test_byte_bpe_equals_the_library_and_decodes(docs, tokenizers):
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
 
 
+def test_byte_bpe_of_very_long_words_and_texts(tokenizers):
+    """Random letters, one letter over and over, a repeated passage, and many new words in one text."""
+    path = os.path.join(tokenizers, "byte_bpe_multi_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
+    draw = np.random.default_rng(1)
+    letters = lambda count, alphabet: "".join(np.array(list(alphabet))[draw.integers(0, len(alphabet), count)])
+    texts = [letters(300_000, "abcdefghijklmnopqrstuvwxyz"), "a" * 100_001, "interesting" * 5000, letters(3000, "ea"), letters(2_000_000, "etaoin  "), None, "end"]
+    bpe = byte_bpe.ByteBpe(path)
+    ids, offsets = bpe.encode(texts)
+    for text, low, high in zip(texts, offsets, offsets[1:]):
+        # The library needs the square of a word's length, so it gets long ones as far as they go together.
+        if text and len(text) == 300_000:
+            assert b"".join(map(library.decode_single_token_bytes, ids[low:high].tolist())) == text.encode()
+        elif text != texts[1]:
+            assert ids[low:high].tolist() == library.encode_ordinary(text or "")
+    assert bpe.decode(ids, offsets) == [(text or "").encode() for text in texts]
+    word = texts[0][:3000]
+    assert bpe.encode([word])[0].tolist() == library.encode_ordinary(word)
+
+
 def test_words_encoded_together_equal_whole_texts(tokenizers):
     """Made-up texts with letters that change under normalisation, marker names and rare white space."""
     path = os.path.join(tokenizers, "word_bpe_49k.json")
@@ -87,11 +107,13 @@ def test_replies_follow_what_they_quote(spark):
         (2, "Yes.\n\nAnn wrote:\n> Shall we meet?\n> On Friday?"),
         (3, "Where?\n\n> yes.\n> > Shall   we meet?"),
         (4, "Something else"), (5, None), (6, "> never written"), (None, "lost"),
+        (7, "My answer to this point is no, for this reason:\n> Where?\nOn 3 May 2021 Bob <b@c.example> wrote to us:\n> Where?"),
     ]
     found = quotations.link_quotations(spark.createDataFrame(mails, "message_id long, text string")).collect()
     assert {r.message_id: (r.conversation_id, r.position, r.reply_to, r.text) for r in found} == {
         1: (1, 1, None, "Shall we meet?\nOn Friday?"), 2: (1, 2, 1, "Yes.\n"), 3: (1, 3, 2, "Where?\n"),
         4: (4, 1, None, "Something else"), 5: (5, 1, None, ""), 6: (6, 1, None, ""), None: (None, None, None, "lost"),
+        7: (1, 4, 3, "My answer to this point is no, for this reason:"),
     }
 
 
