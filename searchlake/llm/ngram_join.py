@@ -32,8 +32,9 @@ RUN_REPEATS = 8
 FREQUENT_LIMIT = 500_000
 # Longer lists are linked as a whole, so that memory stays bounded; the exact comparison decides later.
 LIST_LIMIT = 4096
-# Members that one task compares with each other, or with as many others.
-COMPARED = 256
+# N-grams of the members that one task compares with each other, or with as many others. A member counts as ROW_NGRAMS at least.
+COMPARED_NGRAMS = 200_000
+ROW_NGRAMS = 600
 
 
 def ngram_sets(block: Block, size: int = NGRAM_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -260,16 +261,16 @@ def similar_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT, size:
     candidates = connected_components(pairs.union(strays.select("doc_id", "group_id")))
 
     # One member for each distinct set; large groups are compared block by block.
-    members = candidates.join(same_set.select(F.col("first_id").alias("id")).distinct(), "id")
+    members = candidates.join(same_set.select(F.col("first_id").alias("id"), "n_shingles").distinct(), "id")
     by_group = Window.partitionBy("component")
-    members = members.withColumn("block", F.floor((F.row_number().over(by_group.orderBy("id")) - 1) / COMPARED)).withColumn(
-        "last", F.max("block").over(by_group)
-    )
+    ngrams = F.sum(F.greatest("n_shingles", F.lit(ROW_NGRAMS))).over(by_group.orderBy("id"))
+    members = members.withColumn("block", F.floor((ngrams - 1) / COMPARED_NGRAMS))
+    members = members.withColumn("block", (F.dense_rank().over(by_group.orderBy("block")) - 1).cast("long")).withColumn("last", F.max("block").over(by_group))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
     members = members.where("last = 0 OR block != other").select(
         F.col("id").alias("doc_id"), "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    texts = docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id")
+    texts = docs.select("doc_id", "text").join(members, "doc_id")
     links = texts.groupBy("component", "low", "high").applyInArrow(_links_of_members(percent, size), "a long, b long")
     linked = connected_components(links)
 

@@ -138,6 +138,7 @@ def pack(docs: DataFrame, vocabulary: str, window: int = WINDOW, open_windows: i
             yield _batch([(first + count + i, pieces) for i, pieces in enumerate(packer.closed)], with_ids).append_column("open", pa.array([False] * sum(map(len, packer.closed)), pa.bool_()))
             count += len(packer.closed)
             packer.closed = []
+        encoder.shrink()
         left = [(first + count + i, pieces) for i, pieces in enumerate(filter(None, packer.held))]
         yield _batch(left, True).append_column("open", pa.array([True] * sum(len(p) for _, p in left), pa.bool_()))
 

@@ -75,11 +75,11 @@ def sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
 def _power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
-        length = max(size, BLOCK_BYTES * 2)
+        length = max(size, BLOCK_BYTES * 5 // 4)
         table = np.full(length, base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
-        if length <= BLOCK_BYTES * 8:
+        if length <= BLOCK_BYTES * 2:
             _powers[base] = table
     return table[:size]
 

@@ -12,13 +12,15 @@ import os
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 PIECES_KEPT = 600_000
+# What a worker keeps for its next task, which is mostly the commonest words: about 25 MB.
+PIECES_LEFT = 100_000
 JOINED_PIECES = 256
 
 
@@ -44,6 +46,14 @@ class PieceEncoder:
         self._ids = np.zeros(4096, np.uint32)
         self._used = 0
 
+    def shrink(self) -> None:
+        """Free the memory of all but the pieces met first; to be called at the end of a task."""
+        count = min(PIECES_LEFT, len(self._places))
+        self._places = dict(islice(self._places.items(), count))
+        self._lengths, self._starts = self._lengths[:count].copy(), self._starts[:count].copy()
+        self._used = int((self._starts + self._lengths).max(initial=0))
+        self._ids = self._ids[:self._used].copy()
+
     def _learn(self, unknown: list[str]) -> None:
         ids, lengths = self._encode_new(unknown)
         first = len(self._places)

@@ -70,6 +70,7 @@ def sequences(docs: DataFrame, vocabulary: str, length: int = SEQUENCE) -> DataF
             whole = len(ids) - len(ids) % length
             yield cut(ids[:whole])
             count, rest = count + whole // length, ids[whole:]
+        encoder.shrink()
         yield cut(rest)
 
     return docs.select("text").mapInArrow(run, "part long, place long, n_tokens long, ids binary")
