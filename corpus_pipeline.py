@@ -42,7 +42,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     first = named.groupBy(
         F.when(~wordless, F.col("component_id")), F.when(wordless, F.struct("doc_id", "text_hash"))
     ).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number"))["row_number"].alias("row_number"))
-    return rows.join(first.select("row_number").hint("shuffle_hash"), "row_number", "left_semi").select(docs.columns)
+    return rows.join(first.select("row_number"), "row_number", "left_semi").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
