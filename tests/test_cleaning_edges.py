@@ -98,9 +98,10 @@ def test_price_defaults_need_exact_listing_type(spark):
 
 
 def test_clean_plan_has_one_shuffle_and_no_python(spark, small_tables):
-    from searchlake import jobs
+    from searchlake import tables
+    from searchlake.plans.load import clean_search_data
 
-    plan = jobs.clean_search_data(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    plan = clean_search_data(tables.search_logs(spark, small_tables))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan
     assert "PushedFilters" in plan or "Filter" in plan

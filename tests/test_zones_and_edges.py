@@ -77,6 +77,11 @@ def test_only_one_whole_literal_is_valid():
     assert literal_line_to_json("({'a': 1})") is None
     assert literal_line_to_json("{'é': (1, None)}") == '{"\\u00e9": [1, null]}'
     assert literal_line_to_json("{1: 'a', '1': 'b'}") == '{"1": "b"}'
+    assert literal_line_to_json("{'a': {1: 'x', '1': 'y'}}") == '{"a": {"1": "y"}}'
+    assert literal_line_to_json("[{'a': ''}, {2: {'2': 'r', 2: ''}}]") == '[{"a": ""}, {"2": {"2": ""}}]'
+    for line in ("{'a': r'b'}", "{'a': 'b' 'c'}", "{'a': 'b'u'c'}", "{'a': ('b'\n'c')}"):
+        assert literal_line_to_json(line) is None, line
+    assert literal_line_to_json("""{'a': u"r'b' 'c'", 'd': ''}""") == """{"a": "r'b' 'c'", "d": ""}"""
 
 
 def test_lines_are_converted_once(spark):
