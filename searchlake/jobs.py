@@ -17,13 +17,13 @@ from searchlake.functions.columns import array_length as array_length_col
 from searchlake.functions.literals import python_literal_to_json as literal_to_json_col
 from searchlake.operators import cleaning, enrich, fill, hierarchy
 from searchlake.operators.joins import lookup_join
-from searchlake.plans import behaviour, load, normalize, reports
+from searchlake.plans import activity, behaviour, load, normalize, publishing, reports
 from searchlake.schemas import (
     AREA_LEVELS, BROKER_COLUMNS, CLEAN_SCHEMA, ENRICHED_COLUMNS, ENRICHED_SCHEMA, LIVING_AREA_DEFAULTS,
     PRICE_DEFAULTS,
 )
 from searchlake.session import new_work_dir
-from searchlake.sinks.files import compact_partitions, write_parquet, write_parquet_partitioned
+from searchlake.sinks.files import write_parquet, write_parquet_partitioned
 from searchlake.sources import json_logs
 
 
@@ -366,11 +366,11 @@ def read_country(spark: SparkSession, enriched_path: str, country: str | None) -
 
 
 def compact_enriched_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrites the country-partitioned dataset into evenly sized files; rows unchanged."""
-    out = _write_enriched(spark, folder)
-    staging = new_work_dir(spark, "compact")
-    compact_partitions(spark, out, staging, "country", schema=ENRICHED_SCHEMA)
-    return spark.read.schema(ENRICHED_SCHEMA).parquet(out)
+    """Publishes a load, rewrites its enriched data into evenly sized files per country, and reads it back."""
+    root = new_work_dir(spark, "compact")
+    publishing.publish_load(_logs(spark, folder), tables.geography(spark, folder), root, "first")
+    publishing.compact_enriched(spark, root)
+    return publishing.read_enriched(spark, root)
 
 
 def write_json_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,3 +434,22 @@ def municipality_survey_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Users' ratings per question of each municipality, and of each country as a whole."""
     levels = hierarchy.resolve_hierarchy(tables.geography(spark, folder), with_levels=True)
     return behaviour.municipality_survey_summary(tables.read_table(spark, folder, "survey_answers"), levels)
+
+
+def search_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For every search, what its user had searched and rated before it."""
+    return activity.search_history_features(
+        tables.read_table(spark, folder, "session_searches"), tables.read_table(spark, folder, "survey_answers")
+    )
+
+
+def rising_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day the ten areas of each country that gained most searches over the week before."""
+    return activity.rising_areas(_enriched(spark, folder))
+
+
+def active_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily, weekly and monthly active users by country and device, from stored daily summaries."""
+    summaries = new_work_dir(spark, "active-users")
+    activity.summarize_users(_logs(spark, folder), _lookup(spark, folder), summaries)
+    return activity.active_users(spark.read.parquet(summaries))

@@ -495,6 +495,35 @@ READ_COUNTRY_PARTITION = _with(
     "SELECT * FROM enriched WHERE country = (SELECT min(name) FROM geo WHERE pid = 0)",
 )
 
+SEARCH_HISTORY_FEATURES = """
+WITH searches AS (SELECT DISTINCT searchId, userId, searchedAt FROM session_searches),
+rated AS (SELECT * FROM survey_answers WHERE rating BETWEEN 1 AND 5),
+earlier AS (
+  SELECT s.searchId, count(e.searchId) AS n, max(e.searchedAt) AS last
+  FROM searches s LEFT JOIN searches e ON e.userId = s.userId AND e.searchedAt < s.searchedAt GROUP BY s.searchId
+),
+answered AS (
+  SELECT s.searchId, count(r.answerId) AS n, arg_max(r, (r.answeredAt, r.answerId)) FILTER (r.answerId IS NOT NULL) AS last
+  FROM searches s LEFT JOIN rated r ON r.userId = s.userId AND r.answeredAt < s.searchedAt GROUP BY s.searchId
+)
+SELECT searchId, e.n, e.last, a.n, a.last.rating, a.last.geographyId, a.last.answeredAt FROM earlier e JOIN answered a USING (searchId)
+"""
+
+RISING_AREAS = _with(ENRICHED_CTES, """,
+daily AS (
+  SELECT TRY_CAST(substr(date, 1, 10) AS DATE) AS searched, country, areaID, count(*) AS n FROM enriched
+  WHERE country IS NOT NULL AND regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY ALL HAVING searched IS NOT NULL
+),
+days AS (SELECT DISTINCT searched AS day FROM daily WHERE searched >= (SELECT min(searched) + 13 FROM daily)),
+weeks AS (
+  SELECT day, country, areaID, coalesce(sum(n) FILTER (searched > day - 7), 0)::BIGINT AS searches,
+    coalesce(sum(n) FILTER (searched <= day - 7), 0)::BIGINT AS before
+  FROM days JOIN daily ON searched BETWEEN day - 13 AND day GROUP BY ALL
+)
+SELECT day, country, row_number() OVER (PARTITION BY day, country ORDER BY searches - before DESC, areaID) AS rank, areaID, searches, before
+FROM weeks WHERE searches > before QUALIFY rank <= 10
+""")
+
 BY_QUERY: dict[str, str] = {
     "select_fields": SELECT_FIELDS,
     "drop_fields": DROP_FIELDS,
@@ -517,6 +546,8 @@ BY_QUERY: dict[str, str] = {
     "explode_area_ids": EXPLODE_AREA_IDS,
     "left_lookup_join": LEFT_LOOKUP_JOIN,
     "enrich_searches": ENRICH_SEARCHES,
+    "search_history_features": SEARCH_HISTORY_FEATURES,
+    "rising_areas": RISING_AREAS,
     "enrich_with_area_levels": ENRICH_WITH_AREA_LEVELS,
     "area_searches_by_country": AREA_SEARCHES_BY_COUNTRY,
     "searches_by_country_listing_type": SEARCHES_BY_COUNTRY_LISTING_TYPE,

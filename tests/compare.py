@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("search_logs", "geography", "raw_log_lines", "json_log_lines", "session_searches")
+TABLES = ("search_logs", "geography", "raw_log_lines", "json_log_lines", "session_searches", "survey_answers")
 
 
 def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:

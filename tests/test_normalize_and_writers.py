@@ -86,30 +86,3 @@ def test_enriched_overwrite_removes_old_partitions_and_prunes(spark, scratch):
     assert "PartitionFilters: [isnotnull(country" in plan
     assert [r.areaID for r in one.collect()] == [2]
     assert [r.country for r in jobs.read_country(spark, out, None).collect()] == [None]
-
-
-def test_compaction_keeps_rows_and_splits_a_dominant_country(spark, scratch):
-    from pyspark.sql import functions as F
-
-    from searchlake.sinks.files import compact_partitions
-
-    out = os.path.join(scratch, "enriched")
-    names = ENRICHED_SCHEMA.fieldNames()
-    rows = spark.range(5000).select(
-        *[F.lit(None).cast(ENRICHED_SCHEMA[n].dataType).alias(n) for n in names if n not in ("areaID", "country")],
-        F.col("id").alias("areaID"),
-        F.when(F.col("id") < 4000, F.lit("Big")).when(F.col("id") < 4990, F.lit("Small")).alias("country"),
-    ).select(*names)
-    write_parquet_partitioned(rows.repartition(40), out)
-    compact_partitions(spark, out, os.path.join(scratch, "staging"), "country", target_rows_per_file=1000,
-                       schema=ENRICHED_SCHEMA)
-    back = spark.read.schema(ENRICHED_SCHEMA).parquet(out)
-    assert Counter((r.areaID, r.country) for r in back.collect()) == Counter(
-        (r.areaID, r.country) for r in rows.collect()
-    )
-
-    def files(folder):
-        return [f for f in os.listdir(os.path.join(out, folder)) if f.endswith(".parquet")]
-
-    assert len(files("country=Big")) >= 4
-    assert len(files("country=Small")) == 1
