@@ -33,7 +33,7 @@ FREQUENT_LIMIT = 500_000
 # Longer lists are linked as a whole, so that memory stays bounded; the exact comparison decides later.
 LIST_LIMIT = 4096
 # N-grams of the members that one task compares with each other, or with as many others. A member counts as ROW_NGRAMS at least.
-COMPARED_NGRAMS = 200_000
+COMPARED_NGRAMS = 600_000
 ROW_NGRAMS = 600
 
 
@@ -212,14 +212,18 @@ def _links_of_members(percent: int, size: int):
         column = np.repeat(np.cumsum(counts > 1) - 1, counts)
         several = np.repeat(counts > 1, counts)
         column, owner = column[several], owner[several]
-        common = np.zeros((len(sizes), len(sizes)), np.float64)
-        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
-            low, high = np.searchsorted(column, [first, first + 8192])
-            held = np.zeros((len(sizes), 8192), np.float32)
+        # Sums of ones are exact in single precision up to 2**24.
+        common = np.zeros((len(sizes), len(sizes)), np.float32 if sizes.max(initial=0) < 1 << 24 else np.float64)
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            low, high = np.searchsorted(column, [first, first + 4096])
+            held = np.zeros((len(sizes), 4096), np.float32)
             held[owner[low:high], column[low:high] - first] = 1
             common += held @ held.T
-        union = sizes[:, None] + sizes[None, :] - common
-        a, b = spanning_links(100 * common >= percent * union)
+        linked = np.zeros(common.shape, bool)
+        for row in range(len(sizes)):
+            shared = common[row].astype(np.int64)
+            linked[row] = 100 * shared >= percent * (sizes[row] + sizes - shared)
+        a, b = spanning_links(linked)
         ids = table["doc_id"].to_numpy()
         return pa.table({"a": ids[a], "b": ids[b]})
 
@@ -270,7 +274,8 @@ def similar_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT, size:
     members = members.where("last = 0 OR block != other").select(
         F.col("id").alias("doc_id"), "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    texts = docs.select("doc_id", "text").join(members, "doc_id")
+    # Once stored, their size is known: Spark sends few members to the texts, and shuffles texts only for many.
+    texts = docs.select("doc_id", "text").join(stored(members, "candidates"), "doc_id")
     links = texts.groupBy("component", "low", "high").applyInArrow(_links_of_members(percent, size), "a long, b long")
     linked = connected_components(links)
 
