@@ -31,8 +31,10 @@ from tokenizers import Tokenizer
 
 from searchlake.llm.components import stored
 from searchlake.llm.text_arrays import blocks
+from searchlake.operators.joins import lookup_join
 
-WORDS_KEPT = 250_000
+WORDS_KEPT = 200_000
+BLOCK_BYTES = 1 << 20
 WORDS_JOINED = 2048
 SPACE_SIGN = "▁"
 
@@ -208,7 +210,7 @@ def with_alignment(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> D
 
     def run(batches):
         words = _Words(_aligner(byte_vocabulary, piece_model))
-        for block in blocks(batches):
+        for block in blocks(batches, block_bytes=BLOCK_BYTES):
             columns = dict(zip(block.rows.schema.names, block.rows.columns))
             yield pa.record_batch(columns | words.align(columns["text"].to_pylist()))
 
@@ -225,12 +227,13 @@ def pair_documents(aligned: DataFrame) -> DataFrame:
 def with_pair_counts(aligned: DataFrame) -> DataFrame:
     """Add ``n_best``, the links whose pair is the commonest of its first id, and ``count_sum``, the sum of all links' counts.
 
-    The vocabularies bound the number of pairs, however many documents there are. Spark sends the
-    counts to all tasks only if they are small; each row's links are added up before they are shuffled.
+    The vocabularies bound the number of pairs, however many documents there are. Up to two million
+    of them are sent to all tasks; each row's links are added up before they are shuffled.
     """
     rows = stored(aligned.withColumn("row_number", F.monotonically_increasing_id()), "aligned-tokens")
     pairs = stored(pair_documents(rows), "linked-pairs")
-    sums = rows.select("row_number", F.explode("links").alias("pair")).join(pairs, "pair").groupBy("row_number").agg(
+    links = rows.select("row_number", F.explode("links").alias("link"))
+    sums = lookup_join(links, pairs, "link", "pair", "inner").groupBy("row_number").agg(
         F.count_if("best").alias("n_best"), F.sum("documents").alias("count_sum")
     )
     return rows.drop("links").join(sums, "row_number", "left").drop("row_number").fillna(0, ["n_best", "count_sum"])
