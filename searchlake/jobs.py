@@ -396,11 +396,10 @@ def merge_new_searches(spark: SparkSession, folder: str, hours_per_job: int = 16
 
 
 def listing_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Label searches with a missing or unrecognised listing type as sale or rent (held-out accuracy logged)."""
-    from searchlake.plans.classifier import classifier_records, label_unknown_listing_types, train_listing_type_model
+    """Label searches with a missing or unrecognised listing type as sale or rent ; the held-out accuracy is stored beside the labels."""
+    from searchlake.plans.classifier import classifier_records, label_listing_types
 
-    records = classifier_records(_logs(spark, folder))
-    return label_unknown_listing_types(records, train_listing_type_model(records))
+    return label_listing_types(classifier_records(_logs(spark, folder)), new_work_dir(spark, "listing-types"))
 
 
 def broker_area_focus(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,6 @@ tens of thousands to millions, rents from hundreds to low thousands.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,7 +24,6 @@ from searchlake.schemas import AMENITY_COLUMNS, SEARCH_COLUMNS
 
 LABELS = ("sale", "rent")
 NUMERIC_FEATURES = ["priceLow", "priceHigh", "livingAreaLow", "livingAreaHigh", "roomsLow", "roomsHigh"]
-log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -81,7 +79,6 @@ def train_listing_type_model(records: DataFrame, seed: int = 7) -> ListingTypeMo
         F.count(F.lit(1)).alias("n"), F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("ok")
     ).first()
     accuracy = (scored["ok"] or 0) / scored["n"] if scored["n"] else 0.0
-    log.info("listing type classifier: held-out accuracy %.4f on %d records", accuracy, scored["n"])
     return ListingTypeModel(model, accuracy, scored["n"])
 
 
@@ -92,3 +89,18 @@ def label_unknown_listing_types(records: DataFrame, trained: ListingTypeModel) -
     return predicted.select(
         "searchId", F.when(F.col("prediction") == 1.0, F.lit("rent")).otherwise(F.lit("sale")).alias("predictedType")
     )
+
+
+def label_listing_types(records: DataFrame, folder: str) -> DataFrame:
+    """Train on the labelled records and label the others.
+
+    Stores both results below ``folder``: the labels, and in ``accuracy`` how many held-out
+    records there were and which share of them the model got right.
+    """
+    spark = records.sparkSession
+    trained = train_listing_type_model(records)
+    spark.createDataFrame(
+        [(trained.held_out_accuracy, trained.held_out_rows)], "held_out_accuracy double, held_out_rows long"
+    ).write.parquet(f"{folder}/accuracy")
+    label_unknown_listing_types(records, trained).write.parquet(f"{folder}/labels")
+    return spark.read.parquet(f"{folder}/labels")

@@ -8,16 +8,18 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from searchlake import jobs, tables
-from searchlake.plans.classifier import classifier_records, label_unknown_listing_types, train_listing_type_model
+from searchlake.plans.classifier import classifier_records, label_listing_types, train_listing_type_model
 
 
-def test_classifier_holds_out_a_fifth_and_is_accurate(spark, small_tables):
+def test_classifier_holds_out_a_fifth_and_stores_its_accuracy(spark, small_tables, scratch):
     records = classifier_records(tables.search_logs(spark, small_tables))
     trained = train_listing_type_model(records)
     labelled = records.where(F.col("listingType").isin("sale", "rent")).count()
     assert abs(trained.held_out_rows / labelled - 0.2) < 0.03
     assert trained.held_out_accuracy >= 0.9
-    out = label_unknown_listing_types(records, trained)
+    out = label_listing_types(records, scratch)
+    accuracy = spark.read.parquet(f"{scratch}/accuracy").first()
+    assert accuracy.held_out_accuracy >= 0.9 and accuracy.held_out_rows == trained.held_out_rows
     unknown = records.where(~F.col("listingType").isin("sale", "rent") | F.col("listingType").isNull())
     assert sorted(r.searchId for r in out.collect()) == sorted(r.searchId for r in unknown.collect())
     assert {r.predictedType for r in out.collect()} <= {"sale", "rent"}
