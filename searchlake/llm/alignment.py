@@ -19,7 +19,8 @@ import json
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress, repeat
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -95,8 +96,8 @@ class TokenAligner:
         """Ids for a text that starts with a space, and the byte at which each token ends."""
         if text == " ":  # what is left would be empty, to which the library adds no space
             return np.array([self._piece_tokenizer.piece_to_id(SPACE_SIGN)]), np.array([1])
-        spans = [(piece.id, piece.end) for piece in self._piece_tokenizer.encode(text[1:], return_type="proto").pieces]
-        ids, ends = np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2).T
+        pieces = list(self._piece_tokenizer.encode(text[1:], return_type="proto").pieces)
+        ids, ends = (np.fromiter(map(attrgetter(field), pieces), np.int64, len(pieces)) for field in ("id", "end"))
         part = self._b_is_byte[ids]
         return ids, np.where(part, np.cumsum(self._b_sizes[ids]), ends + 1)
 
@@ -117,9 +118,11 @@ class TokenAligner:
             return np.concatenate(sizes), [*chain.from_iterable(groups)], np.concatenate(links)
 
         # A link is a stretch between two places where either one ends a token.
-        ends = np.union1d(a_ends, b_ends)
+        ended = np.zeros((2, len(data) + 1), bool)
+        ended[0, a_ends], ended[1, b_ends] = True, True
+        ends = np.flatnonzero(ended[0] | ended[1])
         links = (a_ids[np.searchsorted(a_ends, ends)] << 32) + b_ids[np.searchsorted(b_ends, ends)]
-        groups = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        groups = np.flatnonzero(ended[0] & ended[1])
         word_ends = np.cumsum([len(word.encode()) + 1 for word in words]) if not text.isascii() else np.cumsum([len(word) + 1 for word in words])
 
         # Write the tokens of each group one after the other, those of the second kind behind the first.
@@ -136,7 +139,7 @@ class TokenAligner:
 
 
 class _Words:
-    """The alignments of the words that a task has met; past ``WORDS_KEPT`` words, all are forgotten."""
+    """The alignments of the words that a task has met; past ``WORDS_KEPT`` words, those met only once are forgotten."""
 
     def __init__(self, aligner: TokenAligner) -> None:
         self._aligner = aligner
@@ -147,6 +150,18 @@ class _Words:
         self._groups: list[str | None] = []
         self._sizes = np.zeros((0, 4), np.int64)
         self._links = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        common = self._uses > 1
+        if common.sum() > WORDS_KEPT // 2:
+            self._forget()
+            return
+        self._places = dict(zip(compress(self._places, common), range(len(common))))
+        self._groups = [*compress(self._groups, common)]
+        self._links = self._links[np.repeat(common, self._sizes[:, 3])]
+        self._sizes = self._sizes[common]
+        self._uses = np.zeros(len(self._sizes), np.int64)
 
     def _learn(self, words: list[str]) -> None:
         # Behind these, another word could change the tokens.
@@ -162,13 +177,16 @@ class _Words:
     def align(self, texts: list[str | None]) -> dict:
         """The columns that ``with_alignment`` adds."""
         if len(self._places) > WORDS_KEPT:
-            self._forget()
+            self._forget_rare()
         words = [cut_words(text) if text else [] for text in texts]
         flat = list(chain.from_iterable(words))
-        new = list(dict.fromkeys(word for word in flat if word not in self._places))
-        if new:
-            self._learn(new)
-        places = np.fromiter(map(self._places.__getitem__, flat), np.int64, len(flat))
+        places = np.fromiter(map(self._places.get, flat, repeat(-1)), np.int64, len(flat))
+        missing = np.flatnonzero(places < 0).tolist()
+        if missing:
+            new = [flat[i] for i in missing]
+            self._learn(list(dict.fromkeys(new)))
+            places[missing] = np.fromiter(map(self._places.__getitem__, new), np.int64, len(new))
+        self._uses = np.bincount(places, minlength=len(self._groups)) + np.pad(self._uses, (0, len(self._groups) - len(self._uses)))
         ends = np.cumsum([len(w) for w in words]).tolist()
         groups = []
         broken = np.zeros(len(texts), bool)
