@@ -17,7 +17,7 @@ from searchlake.functions.columns import array_length as array_length_col
 from searchlake.functions.literals import python_literal_to_json as literal_to_json_col
 from searchlake.operators import cleaning, enrich, fill, hierarchy
 from searchlake.operators.joins import lookup_join
-from searchlake.plans import activity, behaviour, load, normalize, publishing, reports
+from searchlake.plans import activity, behaviour, load, normalize, privacy, publishing, reports
 from searchlake.schemas import (
     AREA_LEVELS, BROKER_COLUMNS, CLEAN_SCHEMA, ENRICHED_COLUMNS, ENRICHED_SCHEMA, LIVING_AREA_DEFAULTS,
     PRICE_DEFAULTS,
@@ -452,3 +452,8 @@ def active_users_by_day(spark: SparkSession, folder: str) -> DataFrame:
     summaries = new_work_dir(spark, "active-users")
     activity.summarize_users(_logs(spark, folder), _lookup(spark, folder), summaries)
     return activity.active_users(spark.read.parquet(summaries))
+
+
+def anonymous_area_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Search demand per area for outsiders: each figure rests on at least ten users."""
+    return privacy.anonymous_area_demand(_logs(spark, folder), tables.geography(spark, folder))

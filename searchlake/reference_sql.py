@@ -93,6 +93,13 @@ CLEAN_SEARCH_DATA = _with(CLEAN_CTES, "SELECT * FROM clean")
 CAST_NUMERIC_KEYS = f"""
 SELECT geographyId, {PARSED_PARENT} AS parentId, parentId IS NULL OR ({PARSED_PARENT}) IS NOT NULL AS valid
 FROM geography"""
+SEARCHES_BEFORE_ANSWERS = _with(GEO_CTES, """
+SELECT DISTINCT a.answerId, a.answeredAt, s.searchId, s.searchedAt
+FROM survey_answers a
+JOIN (SELECT searchId, searchedAt, userId, unnest(areaIDs) AS areaID FROM session_searches) s
+  ON s.userId = a.userId AND s.searchedAt BETWEEN a.answeredAt - INTERVAL 7 DAY AND a.answeredAt
+LEFT JOIN area_country c ON c.geographyId = s.areaID
+WHERE a.geographyId = s.areaID OR list_contains(c.path, a.geographyId)""")
 AREA_COUNTRIES = _with(GEO_CTES, "SELECT geographyId, parentId, country FROM area_country")
 RESOLVE_ROOTS = _with(GEO_CTES, "SELECT geographyId, rootId, country, depth::INT AS depth FROM area_country")
 UNRESOLVED_AREAS = _with(
@@ -542,6 +549,7 @@ BY_QUERY: dict[str, str] = {
     "resolve_roots": RESOLVE_ROOTS,
     "unresolved_areas": UNRESOLVED_AREAS,
     "area_paths": AREA_PATHS,
+    "searches_before_answers_stream": SEARCHES_BEFORE_ANSWERS,
     "geography_depth_profile": GEOGRAPHY_DEPTH_PROFILE,
     "explode_area_ids": EXPLODE_AREA_IDS,
     "left_lookup_join": LEFT_LOOKUP_JOIN,
