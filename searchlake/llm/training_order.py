@@ -50,6 +50,7 @@ def sequences(docs: DataFrame, vocabulary: str, length: int = SEQUENCE) -> DataF
     """Whole texts as token ids, end to end, cut every ``length`` ids; ids are compressed 16-bit integers.
 
     Each text ends with the id 2. Only the last sequence of a partition can be shorter.
+    Null and empty texts have no other id. Ids take 16 bits; an id that needs more is an error.
     """
 
     def run(batches):
@@ -66,6 +67,8 @@ def sequences(docs: DataFrame, vocabulary: str, length: int = SEQUENCE) -> DataF
 
         for block in blocks(batches):
             ids, offsets = encoder.encode(block.rows.column("text").to_pylist())
+            if ids.max(initial=0) > np.iinfo(TOKEN).max:
+                raise ValueError(f"the vocabulary {vocabulary} has ids that need more than 16 bits")
             ids = np.concatenate([rest, np.insert(ids, offsets[1:], END_OF_TEXT).astype(TOKEN)])
             whole = len(ids) - len(ids) % length
             yield cut(ids[:whole])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import zlib
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -100,6 +102,24 @@ def test_training_order_reads_back_from_any_slot(docs, tokenizers, scratch):
         assert [zlib.crc32(i[:r.n_tokens].tobytes()) for i, r in zip(ids, rows[first:])] == [r.ids_crc32 for r in rows[first:first + 20]]
 
 
+def test_training_order_of_null_and_empty_texts(spark, tokenizers, scratch):
+    texts = spark.createDataFrame([(None,), ("",)], "text string").coalesce(1)
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    training_order.write_training_order(texts, path, f"{scratch}/order", length=4).collect()
+    assert training_order.read_slots(f"{scratch}/order", 0, 9, length=4).tolist() == [[2, 2, 2, 2]]
+
+
+def test_ids_beyond_16_bits_are_refused(spark, tokenizers, scratch):
+    with open(os.path.join(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as file:
+        parts = json.load(file)
+    parts["added_tokens"] = []
+    parts["model"]["vocab"] = {token: i + 70_000 for token, i in parts["model"]["vocab"].items()}
+    with open(f"{scratch}/wide.json", "w", encoding="utf-8") as file:
+        json.dump(parts, file)
+    with pytest.raises(Exception, match="more than 16 bits"):
+        training_order.sequences(spark.createDataFrame([("a word",)], "text string"), f"{scratch}/wide.json").collect()
+
+
 def test_replies_follow_what_they_quote(spark):
     """Made-up mails."""
     mails = [
