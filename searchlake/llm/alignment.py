@@ -34,7 +34,7 @@ from searchlake.llm.components import stored
 from searchlake.llm.text_arrays import blocks
 from searchlake.operators.joins import lookup_join
 
-WORDS_KEPT = 200_000
+WORDS_KEPT = 300_000
 BLOCK_BYTES = 1 << 20
 WORDS_JOINED = 2048
 SPACE_SIGN = "▁"
