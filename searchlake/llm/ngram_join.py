@@ -93,10 +93,12 @@ def signatures(docs: DataFrame, percent: int = SIMILARITY_PERCENT, size: int = N
 
     A sketch has one parity bit for each of some equal shares of all n-grams; as many
     bits differ, at most, as the sets differ in n-grams. Its length follows the set's
-    size. Sets near the border of two lengths have a second row (not ``main``) with the
+    size, and doubles where links may differ in twice as many n-grams, since unrelated
+    sets would often look similar otherwise. Sets near the border of two lengths have a second row (not ``main``) with the
     other one, and prefix n-grams carry the length, so that only sketches of one length meet.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, size))
+    finer = ((99 - percent) // 10).bit_length()
 
     def describe(batches):
         common, counts = shared.value
@@ -116,7 +118,8 @@ def signatures(docs: DataFrame, percent: int = SIMILARITY_PERCENT, size: int = N
                 borders = sizes[i] * percent <= 100 << (level[i] - 1) and level[i] > 7
                 for bits in {level[i] - 1, level[i] - 1 - borders}:
                     prefix = mix(ordered[offsets[i]:offsets[i] + length[i]] + np.uint64(bits))
-                    parity = np.bincount((own & np.uint64((1 << bits) - 1)).astype(np.int64), minlength=1 << bits) & 1
+                    width = 1 << bits + finer
+                    parity = np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
                     rows["row"].append(i)
                     rows["main"].append(bits == level[i] - 1)
                     rows["set_hash"].append(np.uint64(whole).view(np.int64))
@@ -258,7 +261,12 @@ def similar_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT, size:
     radius = strays.groupBy("prefix_hash").agg(F.max("differ").cast("long").alias("radius"))
 
     entries = groups.select("prefix_hash", F.explode("prefix").alias("ngram"))
-    listed = entries.withColumn("listed", F.count("*").over(Window.partitionBy("ngram"))).where("listed > 1").drop("listed")
+    by_ngram = Window.partitionBy("ngram")
+    listed = entries.select(
+        "prefix_hash", F.count("*").over(by_ngram).alias("listed"), F.bit_xor(F.xxhash64("prefix_hash")).over(by_ngram).alias("ngram")
+    ).where("listed > 1")
+    # Near copies share many n-grams. Of all lists with the same members one is enough.
+    listed = listed.select("ngram", "prefix_hash").distinct()
     looked_up = listed.join(groups.select("prefix_hash", "group_id", "n_shingles", "sketch"), "prefix_hash").join(radius, "prefix_hash", "left")
     looked_up = looked_up.select("ngram", "group_id", "n_shingles", F.coalesce("radius", F.lit(0)).alias("radius"), "sketch")
     pairs = looked_up.repartition("ngram").sortWithinPartitions("ngram", "group_id").mapInArrow(_pairs_of_lists(percent), "a long, b long")

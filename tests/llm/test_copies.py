@@ -7,7 +7,7 @@ import pyarrow as pa
 
 import corpus_pipeline
 from searchlake.llm import lattice, ngram_join
-from searchlake.llm.components import connected_components
+from searchlake.llm.components import connected_components, stored
 from tests.llm.test_filters import WORD
 
 
@@ -55,6 +55,27 @@ def test_long_lists_are_linked_to_their_end(monkeypatch):
         assert list(name.values()) == [0] * 8 + [8, 9, 10], rows
 
 
+def test_sketches_tell_unrelated_texts_apart_at_four_fifths(spark):
+    """Sets near the border of two sketch lengths, whose sketches are the shortest for their size."""
+    draw = np.random.default_rng(4)
+    texts = [(i, " ".join(f"w{w}" for w in draw.integers(0, 1 << 40, 134))) for i in range(40)]
+    rows = ngram_join.signatures(spark.createDataFrame(texts, "doc_id long, text string"), percent=80, size=5).where("not main").collect()
+    sketches = np.array([r.sketch for r in rows]).view(np.uint64)
+    sizes = np.array([r.n_shingles for r in rows])
+    near = [ngram_join._may_link(sketches, sketches[i], sizes, sizes[i], 0, 80).sum() for i in range(len(rows))]
+    assert near == [1] * 40
+
+
+def test_stored_results_leave_no_shuffle_files(spark):
+    def shuffled() -> int:
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses().size()
+
+    before = shuffled()
+    numbers = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    assert shuffled() <= before
+    assert numbers.count() == 1000
+
+
 def test_pipeline_drops_copies_that_share_four_fifths_of_their_passages(spark):
     words = [f"w{i}" for i in range(55)]
     texts = [words, words[:30] + ["other"] + words[31:], words[:20] + ["new"] + words[21:40] + ["newer"] + words[41:]]
