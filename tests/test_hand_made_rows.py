@@ -80,3 +80,17 @@ def test_lines_of_a_log_keep_their_numbers_over_many_micro_batches(spark, scratc
     assert len([name for name in os.listdir(out) if name.startswith("batch=")]) == 12
     lines = scan_text_lines(spark, out).where("value != ''").select("lineNo", "value").collect()
     assert sorted(map(tuple, lines)) == [(n, f'{{"n": {n}}}') for n in range(1, 25, 2)]
+
+
+def test_many_small_logs_fill_one_micro_batch(spark, scratch):
+    source = os.path.join(scratch, "logs")
+    for log in range(6):
+        os.makedirs(os.path.join(source, f"file={log}.log"))
+        with open(os.path.join(source, f"file={log}.log", "part-0.txt"), "w") as out:
+            out.write(f"{{'n': {log}}}\n")
+    out, rejects = os.path.join(scratch, "json"), os.path.join(scratch, "rejects")
+    stream_logs.finish([
+        stream_logs.normalize_log_files(spark, source, out, rejects, os.path.join(scratch, "progress"), max_bytes=1 << 20)
+    ])
+    assert [name for name in os.listdir(out) if name.startswith("batch=")] == ["batch=0"]
+    assert sorted(r.value for r in scan_text_lines(spark, out).collect()) == [f'{{"n": {n}}}' for n in range(6)]
