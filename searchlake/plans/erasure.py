@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlake.operators.enrich import enrich_searches
 from searchlake.plans.load import clean_search_data
 from searchlake.schemas import CLEAN_SCHEMA, ENRICHED_COLUMNS
-from searchlake.sinks.files import path_exists, write_parquet, write_parquet_partitioned
+from searchlake.sinks.files import path_exists, write_parquet_partitioned
 
 
 def erase_user_searches(
@@ -25,7 +25,8 @@ def erase_user_searches(
     if not path_exists(spark, f"{remaining}/_SUCCESS"):
         kept = spark.read.parquet(log).join(requests.select("userId").distinct(), "userId", "left_anti")
         kept.select(spark.read.parquet(log).columns).write.mode("overwrite").parquet(remaining)
-    write_parquet(spark.read.parquet(remaining), log)
-    write_parquet(clean_search_data(spark.read.parquet(remaining)), clean)
+    # Both have files of a fair size without another shuffle.
+    spark.read.parquet(remaining).write.mode("overwrite").parquet(log)
+    clean_search_data(spark.read.parquet(remaining)).write.mode("overwrite").parquet(clean)
     stored = spark.read.schema(CLEAN_SCHEMA).parquet(clean)
     write_parquet_partitioned(enrich_searches(stored, area_country).select(*ENRICHED_COLUMNS), enriched)
