@@ -95,9 +95,13 @@ def label_listing_types(records: DataFrame, folder: str) -> DataFrame:
     """Train on the labelled records and label the others.
 
     Stores both results below ``folder``: the labels, and in ``accuracy`` how many held-out
-    records there were and which share of them the model got right.
+    records there were and which share of them the model got right. The records are stored
+    there too, since training reads them several times.
     """
     spark = records.sparkSession
+    used = ["searchId", "listingType", "category", "areaIDs", *NUMERIC_FEATURES, *AMENITY_COLUMNS]
+    records.select(*used).write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
     trained = train_listing_type_model(records)
     spark.createDataFrame(
         [(trained.held_out_accuracy, trained.held_out_rows)], "held_out_accuracy double, held_out_rows long"

@@ -23,6 +23,7 @@ def test_classifier_holds_out_a_fifth_and_stores_its_accuracy(spark, small_table
     unknown = records.where(~F.col("listingType").isin("sale", "rent") | F.col("listingType").isNull())
     assert sorted(r.searchId for r in out.collect()) == sorted(r.searchId for r in unknown.collect())
     assert {r.predictedType for r in out.collect()} <= {"sale", "rent"}
+    assert spark.read.parquet(f"{scratch}/records").count() == records.count()
 
 
 def _exact_quantile(values, p):
