@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searchlake.functions.columns import event_time, hour_start
-from searchlake.streaming.logs import start_query
+from searchlake.streaming.logs import bounded_reader, start_query
 
 
 def as_event_time(column: str | Column) -> Column:
@@ -31,6 +31,7 @@ def dedup_replays(
     lateness: str = "2 days",
     available_now: bool = True,
     max_files: int | None = None,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
     """Emit each searchId once from a log stream arriving in loggedAt order.
 
@@ -39,10 +40,7 @@ def dedup_replays(
     keys younger than ``lateness``. ``lateness`` must cover how far apart in
     loggedAt the records of one micro-batch can be.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    events = reader.parquet(source).select(
+    events = bounded_reader(spark, schema, max_files, max_bytes).parquet(source).select(
         "searchId", "loggedAt", "userId", as_event_time("loggedAt").alias("_t")
     )
     unique = events.withWatermark("_t", lateness).dropDuplicates(["searchId", "_t"]).drop("_t")
@@ -59,6 +57,7 @@ def hourly_search_counts(
     watermark_delay: str = "5 days",
     available_now: bool = True,
     max_files: int | None = None,
+    max_bytes: int | None = None,
 ) -> StreamingQuery:
     """Distinct searches per event-time hour, accepting records up to ``lateness`` after the search.
 
@@ -73,10 +72,7 @@ def hourly_search_counts(
     each window's newest value. Windows older than the watermark are final
     and leave the state.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    logs = reader.parquet(source)
+    logs = bounded_reader(spark, schema, max_files, max_bytes).parquet(source)
     ran = event_time("date")
     timed = (
         logs.select("searchId", "loggedAt", ran.alias("_ran"))
