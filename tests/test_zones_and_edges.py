@@ -55,6 +55,16 @@ def test_a_stream_joins_a_lookup_beyond_the_broadcast_limit(spark, scratch):
     assert {tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()} == {(1, "a"), (2, None), (None, None)}
 
 
+@pytest.mark.parametrize("streaming", [True, False])
+def test_a_lookup_beyond_the_broadcast_limit_is_not_collected(spark, scratch, capsys, streaming):
+    spark.createDataFrame([(1,), (2,), (None,)], "area long").write.parquet(f"{scratch}/in")
+    reader = spark.readStream if streaming else spark.read
+    facts = reader.schema("area long").parquet(f"{scratch}/in")
+    lookup = spark.range(3).selectExpr("id", "string(id) AS country")
+    lookup_join(facts, lookup, "area", "id", broadcast_max_rows=1).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_null_keys_spread_over_tasks(spark):
     facts = spark.range(2000).select(F.lit(None).cast("long").alias("area"), "id")
     lookup = spark.createDataFrame([(1, "a"), (3, "c")], "key long, country string")
