@@ -6,6 +6,7 @@ import os
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -68,3 +69,34 @@ def test_answers_meet_earlier_searches_once_across_restarts(spark, scratch):
             finish([searches_before_answers(*streams, paths, f"{scratch}/out", f"{scratch}/checkpoint", lateness="10 days")])
     found = [tuple(row) for row in spark.read.parquet(f"{scratch}/out").collect()]
     assert len(found) == len(want) and set(found) == want
+
+
+def test_waiting_records_leave_without_partners_and_a_repeated_micro_batch_adds_nothing(spark, scratch):
+    paths = spark.createDataFrame([(3, [1, 2, 3])], "geographyId long, path array<long>")
+
+    def run() -> None:
+        searches = spark.readStream.schema("searchId string, searchedAt timestamp_ntz, userId long, areaIDs array<long>")
+        answers = spark.readStream.schema("answerId long, answeredAt timestamp_ntz, userId long, geographyId long")
+        streams = searches.parquet(f"{scratch}/searches"), answers.parquet(f"{scratch}/answers")
+        finish([searches_before_answers(*streams, paths, f"{scratch}/out", f"{scratch}/checkpoint")])
+
+    def pairs() -> list[tuple]:
+        return sorted((r.answerId, r.searchId) for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    # Made-up records: one user searches twice and answers on each of these days; replays come along.
+    for day in (0, 6, 30, 31):
+        noon = f"TIMESTAMP_NTZ '2021-04-01 12:00:00' + INTERVAL {day} DAY"
+        made = spark.range(4).selectExpr(f"concat('s{day}-', id % 2) AS searchId", f"{noon} AS searchedAt", "5L AS userId", "array(3L, 3L) AS areaIDs")
+        made.write.mode("append").parquet(f"{scratch}/searches")
+        given = spark.range(1).selectExpr(f"{day}L AS answerId", f"{noon} AS answeredAt", "5L AS userId", "2L AS geographyId")
+        given.write.mode("append").parquet(f"{scratch}/answers")
+        run()
+    want = sorted((a, f"s{s}-{i}") for a, s in ((0, 0), (6, 0), (6, 6), (30, 30), (31, 30), (31, 31)) for i in (0, 1))
+    assert pairs() == want
+    waiting = spark.read.parquet(f"{scratch}/checkpoint/waiting/1").collect()
+    assert sorted(r.searchId or str(r.answerId) for r in waiting) == ["30", "31", "s30-0", "s30-1", "s31-0", "s31-1"]
+
+    for name in ("3", ".3.crc"):  # as if the run had stopped just before the end of the last micro-batch
+        Path(f"{scratch}/checkpoint/commits/{name}").unlink()
+    run()
+    assert pairs() == want
